@@ -51,12 +51,15 @@ def _last_pair_wins(image: Column) -> Column:
         lambda q: q["name"].eqNullSafe(p["name"])))
 
 
-def routed_images(entries: DataFrame) -> DataFrame:
+def routed_images(entries: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per non-empty after-image of a routed entry, with its field map.
 
     Columns: seq, image_no, topic, op, arrived_at, fields MAP<STRING,STRING>.
+    Streams deduplicate redelivered entries themselves, within their watermark,
+    and pass ``deduplicate=False``.
     """
-    routed = (distinct_entries(entries)
+    source = distinct_entries(entries) if deduplicate else entries
+    routed = (source
               .where(F.col("entry_type") == F.lit("ROWDATA"))
               .withColumn("topic", topic_of(F.col("table_name"), F.col("op")))
               .where(F.col("topic").isNotNull()))
@@ -101,7 +104,12 @@ def cdc_rejects(entries: DataFrame) -> DataFrame:
 
 def typed_images(entries: DataFrame, topic: str) -> DataFrame:
     """Images of one topic that pass the quarantine rules."""
-    images = routed_images(entries).where(F.col("topic") == F.lit(topic))
+    return valid_images(routed_images(entries), topic)
+
+
+def valid_images(images: DataFrame, topic: str) -> DataFrame:
+    """Routed images of one topic that pass the quarantine rules."""
+    images = images.where(F.col("topic") == F.lit(topic))
     return with_reject_reason(images).where(F.col("reason").isNull()).drop("reason")
 
 

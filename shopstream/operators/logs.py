@@ -58,11 +58,15 @@ def route_of(decoded: DataFrame) -> Column:
         .otherwise(F.lit("event"))
 
 
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """Decoded posts no downstream job can use, with the reason and the body as posted."""
+    return (decoded.where(F.col("reason").isNotNull())
+            .select("post_id", "received_at", "reason", "body"))
+
+
 def log_rejects(posts: DataFrame) -> DataFrame:
     """Posts no downstream job can use, with the reason and the body as posted."""
-    return (decode_posts(posts)
-            .where(F.col("reason").isNotNull())
-            .select("post_id", "received_at", "reason", "body"))
+    return rejects_of(decode_posts(posts))
 
 
 def log_route_counts(posts: DataFrame) -> DataFrame:
@@ -84,7 +88,12 @@ def stamp_server_time(doc: Column, received_at: Column) -> Column:
 
 def routed_logs(posts: DataFrame) -> DataFrame:
     """Every JSON-object post with its topic and its server-stamped value."""
-    d = decode_posts(posts).where(F.col("is_object"))
+    return routed_of(decode_posts(posts))
+
+
+def routed_of(decoded: DataFrame) -> DataFrame:
+    """Routed messages of decoded posts."""
+    d = decoded.where(F.col("is_object"))
     return d.select(
         "post_id", "received_at",
         C.utc_date(F.col("received_at")).alias("ingest_date"),
@@ -103,14 +112,14 @@ def _uid(doc: Column) -> Column:
     return F.when(F.length(u) > 0, u)
 
 
-def usable_posts(posts: DataFrame) -> DataFrame:
-    """Decoded posts that are neither broken nor missing a device id."""
-    return decode_posts(posts).where(F.col("reason").isNull())
-
-
 def parse_startups(posts: DataFrame) -> DataFrame:
     """Typed startup records; time, date and hour come from the server receive time."""
-    d = usable_posts(posts).where(F.col("log_type") == F.lit("startup"))
+    return startups_of(decode_posts(posts))
+
+
+def startups_of(decoded: DataFrame) -> DataFrame:
+    """Typed startup records of decoded posts."""
+    d = decoded.where(F.col("reason").isNull() & (F.col("log_type") == F.lit("startup")))
     doc = F.col("doc")
     d = d.select("post_id", "received_at", "mid", _uid(doc).alias("uid"),
                  *[_field(doc, f).alias(f) for f in STARTUP_FIELDS], "log_type")
@@ -119,7 +128,13 @@ def parse_startups(posts: DataFrame) -> DataFrame:
 
 def parse_events(posts: DataFrame) -> DataFrame:
     """Typed action records: every usable post whose type is not exactly "startup"."""
-    d = usable_posts(posts).where(~F.col("log_type").eqNullSafe(F.lit("startup")))
+    return events_of(decode_posts(posts))
+
+
+def events_of(decoded: DataFrame) -> DataFrame:
+    """Typed action records of decoded posts."""
+    d = decoded.where(F.col("reason").isNull()
+                      & ~F.col("log_type").eqNullSafe(F.lit("startup")))
     doc = F.col("doc")
     d = d.select("post_id", "received_at", "mid", _uid(doc).alias("uid"),
                  *[_field(doc, f).alias(f) for f in EVENT_FIELDS], "log_type",
