@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import columns as C
+from shopstream.operators.frames import materialize
 
 # (table_name, op) -> topic; every other combination is dropped.
 ROUTES = [
@@ -65,11 +66,10 @@ def routed_images(entries: DataFrame, deduplicate: bool = True) -> DataFrame:
               .where(F.col("topic").isNotNull()))
     images = routed.select("seq", "topic", "op", "arrived_at",
                            F.posexplode("row_images").alias("image_no", "image"))
-    return (images
-            .where(F.size("image") > 0)
-            .select("seq", F.col("image_no").cast("int").alias("image_no"), "topic", "op",
-                    "arrived_at",
-                    F.map_from_entries(_last_pair_wins(F.col("image"))).alias("fields")))
+    images = images.where(F.size("image") > 0)
+    with_fields = materialize(images, "fields", F.map_from_entries(_last_pair_wins(F.col("image"))))
+    return with_fields.select("seq", F.col("image_no").cast("int").alias("image_no"), "topic",
+                              "op", "arrived_at", "fields")
 
 
 def cdc_ingest(entries: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import columns as C
+from shopstream.operators.frames import materialize
 
 # JSON white space that may surround a posted object.
 _JSON_SPACE = " \t\n\r"
@@ -29,26 +30,30 @@ def _field(doc: Column, key: str, as_type: str = "string") -> Column:
 
 
 def decode_posts(posts: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body), ``is_object``, ``log_type``, ``mid_raw`` and ``reason``.
+    """Add ``doc`` (the parsed body), ``is_object``, ``log_type``, ``mid`` and ``reason``.
 
     ``reason`` is ``bad_json`` when the body is not one JSON object, ``no_mid``
     when ``mid`` is missing, null, not a string or blank, else null.
     """
     body = F.col("body")
     trimmed = F.trim(body, F.lit(_JSON_SPACE))
-    parsed = F.col("doc")
-    is_object = (parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"))
-    mid_node = F.try_variant_get(F.col("doc"), "$.mid", "variant")
-    mid_text = C.strip_space(_field(F.col("doc"), "mid"))
-    mid_ok = (F.schema_of_variant(mid_node) == F.lit("STRING")) & (F.length(mid_text) > 0)
-    return (posts
-            .withColumn("doc", F.try_parse_json(body))
-            .withColumn("is_object", F.coalesce(is_object, F.lit(False)))
-            .withColumn("doc", F.when(F.col("is_object"), parsed))
-            .withColumn("log_type", _field(F.col("doc"), "type"))
-            .withColumn("mid", F.when(mid_ok, mid_text))
-            .withColumn("reason", F.when(~F.col("is_object"), F.lit("bad_json"))
-                        .when(F.col("mid").isNull(), F.lit("no_mid"))))
+    parsed = materialize(posts, "doc", F.try_parse_json(body))
+    doc = F.col("doc")
+    is_object = F.coalesce(doc.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"),
+                           F.lit(False))
+    mid_is_text = F.schema_of_variant(F.try_variant_get(doc, "$.mid", "variant")) == F.lit("STRING")
+    checks = F.struct(is_object.alias("is_object"), _field(doc, "type").alias("log_type"),
+                      F.when(mid_is_text, C.strip_space(_field(doc, "mid"))).alias("mid"))
+    checked = materialize(parsed, "_checks", checks)
+    mid = F.col("_checks.mid")
+    return checked.select(
+        *posts.columns,
+        F.when(F.col("_checks.is_object"), doc).alias("doc"),
+        F.col("_checks.is_object").alias("is_object"),
+        F.col("_checks.log_type").alias("log_type"),
+        F.when(F.length(mid) > 0, mid).alias("mid"),
+        F.when(~F.col("_checks.is_object"), F.lit("bad_json"))
+         .when(F.coalesce(F.length(mid), F.lit(0)) == 0, F.lit("no_mid")).alias("reason"))
 
 
 def route_of(decoded: DataFrame) -> Column:

@@ -70,12 +70,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*SCHEMAS[name].fieldNames())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that came in fewer splits than the cluster has cores.
+
+    A parquet row group is the smallest split, so a table written as one
+    large row group is read by one task. Raw-table parsing is CPU-bound, so
+    such a scan is dealt out round-robin first; a scan that already has enough
+    splits, as any large table does, is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "app_logs")
+    return spread(read_table(spark, base_dir, "app_logs"))
 
 
 def binlog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "binlog_entries")
+    return spread(read_table(spark, base_dir, "binlog_entries"))
 
 
 def search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
