@@ -59,11 +59,12 @@ def routed_images(entries: DataFrame, deduplicate: bool = True) -> DataFrame:
     Streams deduplicate redelivered entries themselves, within their watermark,
     and pass ``deduplicate=False``.
     """
-    source = distinct_entries(entries) if deduplicate else entries
-    routed = (source
+    routed = (entries
               .where(F.col("entry_type") == F.lit("ROWDATA"))
               .withColumn("topic", topic_of(F.col("table_name"), F.col("op")))
               .where(F.col("topic").isNotNull()))
+    if deduplicate:
+        routed = distinct_entries(routed)
     images = routed.select("seq", "topic", "op", "arrived_at",
                            F.posexplode("row_images").alias("image_no", "image"))
     images = images.where(F.size("image") > 0)

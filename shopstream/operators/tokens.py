@@ -10,7 +10,8 @@ Segmentation is a distributed plan, not a regular expression built on the
 driver: every Han run proposes its substrings up to the longest dictionary
 word, an equi-join with the dictionary finds which of them are words, and a
 left-to-right fold over each run picks the longest word at each free
-position. The dictionary never leaves the cluster, whatever its size.
+position. The dictionary never leaves the cluster, whatever its size; the
+join broadcasts it only when adaptive execution measures it small.
 """
 
 from __future__ import annotations
@@ -40,45 +41,44 @@ def tokenize(texts: DataFrame, text_col: str, dictionary: DataFrame) -> DataFram
     """
     t = (texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
          .distinct())
-    runs = t.select("text", F.posexplode(
+    runs = t.select("text", F.posexplode_outer(
         F.regexp_extract_all(F.lower("text"), F.lit(RUN_PATTERN), 0)).alias("run_no", "run"))
-    han = runs.where(F.col("run").rlike(r"^\p{IsHan}") & (F.length("run") >= 2))
-
-    longest = dictionary.agg(F.max(F.length("word"))).scalar()
-    starts = han.select("text", "run_no", "run",
-                        F.explode(F.sequence(F.lit(1), F.length("run") - 1)).alias("pos"))
-    candidates = starts.select(
-        "text", "run_no", "pos",
-        F.explode(F.sequence(F.lit(2), F.least(F.coalesce(longest, F.lit(1)).cast("int"),
-                                               F.length("run") - F.col("pos") + 1)))
-        .alias("len")).where(F.col("len") >= 2)
-    candidates = candidates.join(han.select("text", "run_no", "run"), ["text", "run_no"])
-    found = (candidates.withColumn("word", F.substring(F.col("run"), F.col("pos"), F.col("len")))
-             .join(dictionary, "word")
-             .groupBy("text", "run_no", "pos").agg(F.max("len").alias("len")))
-    word_starts = found.groupBy("text", "run_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "len"))).alias("starts"))
-
-    runs = runs.join(word_starts, ["text", "run_no"], "left")
+    is_han = F.coalesce(F.col("run").rlike(r"^\p{IsHan}"), F.lit(False))
+
+    # Every start position of a Han run proposes substrings of 2..longest characters;
+    # other runs, and positions without room for two characters, propose nothing.
+    longest = F.coalesce(dictionary.agg(F.max(F.length("word"))).scalar(), F.lit(1)).cast("int")
+    room = F.when(is_han, F.length("run") - F.col("pos") + 1).otherwise(F.lit(0))
+    starts = runs.select("text", "run_no", "run", is_han.alias("han"), F.explode_outer(
+        F.when(is_han & (F.length("run") >= 2), F.sequence(F.lit(1), F.length("run") - 1)))
+        .alias("pos"))
+    lengths = F.when(F.least(longest, room) >= 2, F.sequence(F.lit(2), F.least(longest, room)))
+    candidates = starts.select("text", "run_no", "run", "han", "pos",
+                               F.explode_outer(lengths).alias("len"))
+    words = dictionary.select(F.col("word").alias("_word"), F.lit(True).alias("_is_word"))
+    probed = candidates.join(
+        words, F.substring(F.col("run"), F.col("pos"), F.col("len")) == F.col("_word"), "left")
+    per_run = probed.groupBy("text", "run_no", "run", "han").agg(
+        F.collect_list(F.when(F.col("_is_word"), F.struct("pos", "len"))).alias("found"))
+
     empty = F.array().cast("array<string>")
 
     def step(acc, i):
-        n = F.coalesce(F.try_element_at(F.col("starts"), i), F.lit(1))
+        here = F.filter(F.col("found"), lambda m: m["pos"] == i)
+        n = F.aggregate(here, F.lit(1), lambda a, m: F.greatest(a, m["len"]))
         return F.when(i < acc["next"], acc).otherwise(
             F.struct((i + n).alias("next"),
                      F.array_append(acc["toks"], F.substring(F.col("run"), i, n)).alias("toks")))
 
     fold = F.aggregate(F.sequence(F.lit(1), F.length("run")),
                        F.struct(F.lit(1).alias("next"), empty.alias("toks")), step)
-    run_tokens = F.when(F.col("run").rlike(r"^\p{IsHan}"), fold["toks"]).otherwise(
-        F.array(F.col("run")))
-    per_run = runs.select("text", "run_no", run_tokens.alias("toks"))
+    run_tokens = (F.when(F.col("run").isNull(), empty)
+                  .when(F.col("han"), fold["toks"])
+                  .otherwise(F.array(F.col("run"))))
     tokens = per_run.groupBy("text").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("run_no", "toks"))),
-                              lambda x: x["toks"])).alias("tokens"))
-    return (t.join(tokens, "text", "left")
-            .select(F.col("text").alias(text_col),
-                    F.coalesce("tokens", empty).alias("tokens")))
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("run_no", run_tokens.alias("t")))),
+                              lambda x: x["t"])).alias("tokens"))
+    return tokens.select(F.col("text").alias(text_col), "tokens")
 
 
 def sku_tokens(lines: DataFrame, dict_words: DataFrame) -> DataFrame:

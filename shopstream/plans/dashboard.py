@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import activity, cdc, logs, reports, revenue
-from shopstream.session import use_utc
+from shopstream.session import checkpointed, use_utc
 from shopstream.sources import tables
 
 
@@ -86,16 +87,22 @@ def user_sku_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.user_sku_daily(_orders(spark, base_dir), _lines(spark, base_dir))
 
 
+def _device_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launches per (day, device), written once for plans that derive several daily metrics."""
+    return checkpointed(_startups(spark, base_dir).groupBy("log_date", "mid")
+                        .agg(F.count(F.lit(1)).alias("launches")))
+
+
 def realtime_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard tiles per day: active devices, new devices, order amount."""
-    s = _startups(spark, base_dir)
+    s = _device_days(spark, base_dir)
     return reports.realtime_totals(activity.dau_total(s), activity.new_devices(s),
                                    order_amount_total(spark, base_dir))
 
 
 def _hourly_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.hourly_metric_rows(dau_by_hour(spark, base_dir),
-                                      order_amount_by_hour(spark, base_dir))
+    return checkpointed(reports.hourly_metric_rows(dau_by_hour(spark, base_dir),
+                                                   order_amount_by_hour(spark, base_dir)))
 
 
 def hourly_vs_yesterday(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,13 +117,14 @@ def realtime_hour_response(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent change of dau and order amount against the previous day."""
-    return reports.day_over_day(dau_total(spark, base_dir), order_amount_total(spark, base_dir))
+    return reports.day_over_day(checkpointed(dau_total(spark, base_dir)),
+                                checkpointed(order_amount_total(spark, base_dir)))
 
 
 def daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One history row per day: launches, dau, new devices, orders, amount."""
-    s = _startups(spark, base_dir)
-    counts = activity.dedup_counts(s)
+    s = _device_days(spark, base_dir)
+    counts = s.groupBy("log_date").agg(F.sum("launches").alias("launches"))
     return reports.daily_summary(counts, activity.dau_total(s), activity.new_devices(s),
                                  order_amount_total(spark, base_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import search, tokens
 from shopstream.plans.sales import sale_detail_index
-from shopstream.session import use_utc
+from shopstream.session import checkpointed, use_utc
 from shopstream.sources import tables
 
 
@@ -17,10 +17,11 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, base_dir: str):
-    parsed = _parsed(spark, base_dir)
-    index = sale_detail_index(spark, base_dir)
-    matched = search.match_terms(parsed, index)
-    return parsed, index, matched, search.keyword_hits(matched)
+    """Parsed requests, the sale index, matched terms and hits, each computed once."""
+    parsed = checkpointed(_parsed(spark, base_dir))
+    index = checkpointed(sale_detail_index(spark, base_dir))
+    matched = checkpointed(search.match_terms(parsed, index))
+    return parsed, index, matched, checkpointed(search.keyword_hits(matched))
 
 
 def keyword_match(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,3 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Compute ``df`` once into the shared folder and read it back from there.
+
+    Plans that use one expensive intermediate several times (parsed records
+    feeding three daily metrics, the sale index feeding hits and statistics)
+    would otherwise recompute it per use. A reliable checkpoint also cuts the
+    lineage, so a lost executor recomputes from the checkpoint, not the raw log.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

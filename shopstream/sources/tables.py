@@ -89,7 +89,8 @@ def app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def binlog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "binlog_entries"))
+    """Change entries; their consumers deduplicate by seq, a shuffle that also spreads them."""
+    return read_table(spark, base_dir, "binlog_entries")
 
 
 def search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
