@@ -9,7 +9,6 @@ folder under the shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream.operators import activity, cdc, sales
 from shopstream.session import fresh_output_dir, use_utc

@@ -106,15 +106,19 @@ def dict_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> DataFrame:
     """A raw table as a file stream.
 
     The folder is watched for new ``<name>*.parquet`` files, so a producer that
     lands one file per interval feeds one micro-batch per file. The declared
-    schema is always given: a stream never infers it.
+    schema is always given: a stream never infers it. ``spread_to`` deals the
+    rows of each micro-batch out over that many tasks, for producers that land
+    few large files; a partitioned source such as Kafka does not need it.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    stream = reader.parquet(base_dir)
+    return stream.repartition(spread_to) if spread_to else stream

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions import columns as C
 from shopstream.operators import activity, alerts, cdc, logs, sales, tokens
+from shopstream.sources.tables import spread
 from shopstream.streaming.sinks import KeyedTable, write_batch_output
 
 # Posts may land up to 40 hours after later-stamped ones; windows stay open that long.
@@ -61,7 +62,7 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Archive raw posts by day, route JSON objects to topics, quarantine the rest."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = logs.decode_posts(batch).persist()
+        decoded = logs.decode_posts(spread(batch)).persist()
         archive = decoded.select("post_id", "received_at", "body",
                                  C.utc_date(F.col("received_at")).alias("ingest_date"))
         write_batch_output(archive, f"{out_dir}/archive", batch_id, ["ingest_date"])
@@ -100,7 +101,7 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
     table = active_devices_table(out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = logs.decode_posts(batch).persist()
+        decoded = logs.decode_posts(spread(batch)).persist()
         write_batch_output(logs.rejects_of(decoded), f"{out_dir}/quarantine", batch_id)
         startups = logs.startups_of(decoded).persist()
         counts = startups.groupBy("log_date").agg(
