@@ -26,6 +26,11 @@ def device_first_visits(startups: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).select(*FIRST_VISIT_COLUMNS))
 
 
+def unseen_devices(first_visits: DataFrame, seen: DataFrame) -> DataFrame:
+    """First visits of devices not yet in ``seen`` for that day (anti join on day and device)."""
+    return first_visits.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+
+
 def dau_total(startups: DataFrame) -> DataFrame:
     """Distinct devices per day; equals the day's first-visit row count."""
     return startups.groupBy("log_date").agg(F.count_distinct("mid").alias("dau"))

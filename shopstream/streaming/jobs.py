@@ -13,8 +13,8 @@ Job outputs under ``out_dir``:
   messages by topic), ``quarantine`` (posts that are not JSON objects);
 - change ingest: ``topics`` (per-image JSON by topic);
 - active devices: ``active_devices`` (first visit per day and device, by
-  log_date), ``quarantine``, ``batch_counts`` (startups before and after
-  deduplication per batch and day);
+  log_date), ``quarantine``, ``batch_counts`` (per batch and day: startups,
+  distinct devices, and devices not seen that day before the batch);
 - orders: ``orders`` (by create_date), ``quarantine``;
 - users: ``users`` (current dimension, by id bucket), ``user_changes`` (change log);
 - alerts: ``alerts`` (throttled alert index, by alert day), ``quarantine``;
@@ -40,6 +40,15 @@ USER_BUCKETS = 16
 JOIN_BOUND_SECONDS = 600
 
 
+def start_preview(df: DataFrame, rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch of an already typed stream, e.g. masked orders, to the console."""
+    writer = df.writeStream.format("console").option("numRows", str(rows)).option(
+        "truncate", "false")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def _start(df: DataFrame, per_batch, checkpoint: str, trigger: dict | None,
            name: str) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).foreachBatch(per_batch)
@@ -104,10 +113,17 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
         decoded = logs.decode_posts(spread(batch)).persist()
         write_batch_output(logs.rejects_of(decoded), f"{out_dir}/quarantine", batch_id)
         startups = logs.startups_of(decoded).persist()
-        counts = startups.groupBy("log_date").agg(
-            F.count(F.lit(1)).alias("launches"), F.count_distinct("mid").alias("devices"))
+        firsts = activity.device_first_visits(startups).persist()
+        seen = table.read(batch.sparkSession, firsts.schema)
+        new = firsts if seen is None else activity.unseen_devices(firsts, seen)
+        counts = (startups.groupBy("log_date").agg(F.count(F.lit(1)).alias("launches"),
+                                                   F.count_distinct("mid").alias("devices"))
+                  .join(new.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_devices")),
+                        "log_date", "left")
+                  .fillna(0, ["new_devices"]))
         write_batch_output(counts, f"{out_dir}/batch_counts", batch_id)
-        table.upsert(activity.device_first_visits(startups), batch_id)
+        table.upsert(firsts, batch_id)
+        firsts.unpersist()
         startups.unpersist()
         decoded.unpersist()
     return _start(posts, per_batch, checkpoint, trigger, "dau")

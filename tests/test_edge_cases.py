@@ -188,3 +188,22 @@ def test_late_posts_across_blocks(spark):
     for block in [1, 2, 4, 1 << 20]:
         got = {r.post_id: r.lateness_ms for r in activity.late_posts(posts, block_size=block).collect()}
         assert got == {3: 25 * 60000, 6: 10 * 60000 + 1000}
+
+
+def test_unseen_devices_anti_join(spark):
+    d = dt.date(2024, 3, 1)
+    firsts = spark.createDataFrame([(d, "a"), (d, "b"), (dt.date(2024, 3, 2), "a")], "log_date date, mid string")
+    seen = spark.createDataFrame([(d, "a")], "log_date date, mid string")
+    got = sorted((r.log_date.day, r.mid) for r in activity.unseen_devices(firsts, seen).collect())
+    assert got == [(1, "b"), (2, "a")]
+
+
+def test_serving_day_read_prunes_partitions(spark, tmp_path):
+    from shopstream.sources import serving
+    rows = [(dt.date(2024, 3, d), f"m{d}") for d in (1, 2, 3)]
+    spark.createDataFrame(rows, "log_date date, mid string").write.partitionBy("log_date").parquet(str(tmp_path / "t"))
+    df = serving.read_day(spark, str(tmp_path / "t"), "log_date", "2024-03-02")
+    assert [r.mid for r in df.collect()] == ["m2"]
+    assert "PartitionFilters: [isnotnull(log_date" in df._jdf.queryExecution().executedPlan().toString()
+    both = serving.read_days(spark, str(tmp_path / "t"), "log_date", dt.date(2024, 3, 1), dt.date(2024, 3, 2))
+    assert sorted(r.mid for r in both.collect()) == ["m1", "m2"]

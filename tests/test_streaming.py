@@ -70,6 +70,8 @@ def test_dau_stream_split_and_restart(spark, sf001, work):
     counts = spark.read.parquet(f"{work}/out/batch_counts")
     assert counts.select(F.countDistinct("batch_id")).first()[0] == 4
     assert counts.where("devices > launches").count() == 0
+    new_per_day = {r.log_date: r.n for r in counts.groupBy("log_date").agg(F.sum("new_devices").alias("n")).collect()}
+    assert new_per_day == {r.log_date: r.dau for r in dashboard.dau_total(spark, sf001).collect()}
 
 
 def test_change_streams_split_and_restart(spark, sf001, work):
