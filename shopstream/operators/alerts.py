@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.session import checkpointed
+
 COUPON = "coupon"
 CLICK = "clickItem"
 ALERT_COLUMNS = ["window_start", "window_end", "mid", "uids", "item_ids", "events", "clicked"]
@@ -46,11 +48,51 @@ def device_activity(events: DataFrame, size_seconds: int = 300,
     size_ms, slide_ms = size_seconds * 1000, slide_seconds * 1000
     pane_ms = math.gcd(size_ms, slide_ms)
     panes = device_panes(events, pane_ms)
+    credited = panes.select("*", F.explode(_window_starts(size_ms, slide_ms, pane_ms))
+                            .alias("start_ms"))
+    merged = credited.groupBy("mid", "start_ms").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("pane_ms", "acts"))),
+                              lambda p: F.transform(p["acts"], lambda a: a["evid"])))
+        .alias("events"),
+        F.bool_or("clicked").alias("clicked"))
+    return merged.select(
+        F.timestamp_millis("start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"),
+        "mid", "uids", "item_ids", "events", "clicked")
+
+
+def _window_starts(size_ms: int, slide_ms: int, pane_ms: int) -> "F.Column":
     first = F.col("pane_ms") - F.lit(size_ms - pane_ms)
     first_start = (F.ceil(first / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
-    starts = F.sequence(first_start, F.col("pane_ms"), F.lit(slide_ms).cast("long"))
-    credited = panes.select("*", F.explode(starts).alias("start_ms"))
-    merged = credited.groupBy("mid", "start_ms").agg(
+    return F.sequence(first_start, F.col("pane_ms"), F.lit(slide_ms).cast("long"))
+
+
+def alerting_windows(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 10,
+                     min_accounts: int = 3) -> DataFrame:
+    """Alerting windows with their full activity, assembling lists only where needed.
+
+    Equal to ``coupon_alerts(device_activity(events, ...))``. Windows are first
+    judged from light pane summaries (coupon accounts and a click flag); only
+    the few that alert are rebuilt from the full panes, so the per-window item
+    and action lists are never assembled for the windows that are dropped. The
+    panes feed both steps and are written once to the shared folder.
+    """
+    size_ms, slide_ms = size_seconds * 1000, slide_seconds * 1000
+    pane_ms = math.gcd(size_ms, slide_ms)
+    panes = checkpointed(device_panes(events, pane_ms))
+    light = panes.select("mid", "pane_ms", "uids", "clicked",
+                         F.explode(_window_starts(size_ms, slide_ms, pane_ms)).alias("start_ms"))
+    judged = (light.groupBy("mid", "start_ms")
+              .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
+                   F.bool_or("clicked").alias("clicked"))
+              .where((F.size("uids") >= min_accounts) & ~F.col("clicked")))
+    wanted = judged.select("mid", "start_ms", F.explode(
+        F.sequence(F.col("start_ms"), F.col("start_ms") + F.lit(size_ms - pane_ms),
+                   F.lit(pane_ms).cast("long"))).alias("pane_ms"))
+    members = wanted.join(panes, ["mid", "pane_ms"])
+    merged = members.groupBy("mid", "start_ms").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("pane_ms", "acts"))),

@@ -20,12 +20,12 @@ def device_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coupon_alerts_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sliding windows with coupons under 3+ accounts and no click."""
-    return alerts.coupon_alerts(device_activity(spark, base_dir))
+    return alerts.alerting_windows(_events(spark, base_dir))
 
 
 def coupon_alerts_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same test over fixed 5 s windows."""
-    return alerts.coupon_alerts(alerts.device_activity(_events(spark, base_dir), 5, 5))
+    return alerts.alerting_windows(_events(spark, base_dir), 5, 5)
 
 
 def alert_throttle(spark: SparkSession, base_dir: str) -> DataFrame:

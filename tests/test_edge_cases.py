@@ -207,3 +207,15 @@ def test_serving_day_read_prunes_partitions(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(log_date" in df._jdf.queryExecution().executedPlan().toString()
     both = serving.read_days(spark, str(tmp_path / "t"), "log_date", dt.date(2024, 3, 1), dt.date(2024, 3, 2))
     assert sorted(r.mid for r in both.collect()) == ["m1", "m2"]
+
+
+def test_alerting_windows_equal_filtered_activity(spark, sf01):
+    from shopstream.plans import alerts as alert_plans
+    from compare import normalized_rows
+    ev = logs.parse_events(__import__("shopstream.sources.tables", fromlist=["x"]).app_logs(spark, sf01))
+    for size, slide in [(300, 10), (5, 5), (60, 20)]:
+        want = alerts.coupon_alerts(alerts.device_activity(ev, size, slide))
+        got = alerts.alerting_windows(ev, size, slide)
+        cols = want.columns
+        assert normalized_rows([r.asDict(recursive=True) for r in got.collect()], cols) == \
+            normalized_rows([r.asDict(recursive=True) for r in want.collect()], cols)
