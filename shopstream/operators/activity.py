@@ -41,6 +41,15 @@ def dau_by_hour(first_visits: DataFrame) -> DataFrame:
     return first_visits.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("devices"))
 
 
+def dau_by_channel(first_visits: DataFrame) -> DataFrame:
+    """Active devices per day by the OS and channel of their first launch that day.
+
+    Each device counts once per day, under its first visit, so the rows of a
+    day sum to that day's active devices.
+    """
+    return first_visits.groupBy("log_date", "os", "ch").agg(F.count(F.lit(1)).alias("devices"))
+
+
 def dedup_counts(startups: DataFrame) -> DataFrame:
     """Launches (retries included) against distinct devices per day."""
     return startups.groupBy("log_date").agg(F.count(F.lit(1)).alias("launches"),

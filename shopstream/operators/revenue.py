@@ -22,6 +22,13 @@ def order_amount_by_hour(orders: DataFrame) -> DataFrame:
         F.sum("total_amount").cast(AMOUNT).alias("amount"))
 
 
+def order_status_mix(orders: DataFrame) -> DataFrame:
+    """Orders and exact amount per creation day and status code (1001 created ... 1004 shipped)."""
+    return orders.groupBy("create_date", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_amount").cast(AMOUNT).alias("amount"))
+
+
 def sales_by_province(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Orders and amount per day and province id as sent, with the province name.
 

@@ -41,6 +41,11 @@ def dau_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.dau_by_hour(device_first_visits(spark, base_dir))
 
 
+def dau_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active devices per day by OS and channel of the first launch."""
+    return activity.dau_by_channel(device_first_visits(spark, base_dir))
+
+
 def dedup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launches against distinct devices per day."""
     return activity.dedup_counts(_startups(spark, base_dir))
@@ -76,6 +81,11 @@ def order_amount_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.order_amount_by_hour(_orders(spark, base_dir))
 
 
+def order_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and amount per day and status code."""
+    return revenue.order_status_mix(_orders(spark, base_dir))
+
+
 def sales_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and amount per province and day, with the province name."""
     return revenue.sales_by_province(_orders(spark, base_dir),

@@ -219,3 +219,19 @@ def test_alerting_windows_equal_filtered_activity(spark, sf01):
         cols = want.columns
         assert normalized_rows([r.asDict(recursive=True) for r in got.collect()], cols) == \
             normalized_rows([r.asDict(recursive=True) for r in want.collect()], cols)
+
+
+def test_breakdowns_sum_to_daily_totals(spark, sf01):
+    from shopstream.plans import dashboard
+    dau = {r.log_date: r.dau for r in dashboard.dau_total(spark, sf01).collect()}
+    by_channel = {}
+    for r in dashboard.dau_by_channel(spark, sf01).collect():
+        by_channel[r.log_date] = by_channel.get(r.log_date, 0) + r.devices
+    assert by_channel == dau
+    totals = {r.create_date: (r.orders, r.amount) for r in dashboard.order_amount_total(spark, sf01).collect()}
+    mix = {}
+    for r in dashboard.order_status_mix(spark, sf01).collect():
+        n, a = mix.get(r.create_date, (0, 0))
+        mix[r.create_date] = (n + r.orders, a + (r.amount or 0))
+    assert {d: v[0] for d, v in mix.items()} == {d: v[0] for d, v in totals.items()}
+    assert all(mix[d][1] == (totals[d][1] or 0) for d in totals)
