@@ -52,19 +52,16 @@ def _last_pair_wins(image: Column) -> Column:
         lambda q: q["name"].eqNullSafe(p["name"])))
 
 
-def routed_images(entries: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """One row per non-empty after-image of a routed entry, with its field map.
+def routed_entries(entries: DataFrame) -> DataFrame:
+    """Row-data entries whose (table, op) has a topic, with that ``topic``."""
+    return (entries
+            .where(F.col("entry_type") == F.lit("ROWDATA"))
+            .withColumn("topic", topic_of(F.col("table_name"), F.col("op")))
+            .where(F.col("topic").isNotNull()))
 
-    Columns: seq, image_no, topic, op, arrived_at, fields MAP<STRING,STRING>.
-    Streams deduplicate redelivered entries themselves, within their watermark,
-    and pass ``deduplicate=False``.
-    """
-    routed = (entries
-              .where(F.col("entry_type") == F.lit("ROWDATA"))
-              .withColumn("topic", topic_of(F.col("table_name"), F.col("op")))
-              .where(F.col("topic").isNotNull()))
-    if deduplicate:
-        routed = distinct_entries(routed)
+
+def images_of(routed: DataFrame) -> DataFrame:
+    """One row per non-empty after-image of routed entries, with its field map."""
     images = routed.select("seq", "topic", "op", "arrived_at",
                            F.posexplode("row_images").alias("image_no", "image"))
     images = images.where(F.size("image") > 0)
@@ -73,6 +70,16 @@ def routed_images(entries: DataFrame, deduplicate: bool = True) -> DataFrame:
                               "op", "arrived_at", "fields")
 
 
+def routed_images(entries: DataFrame) -> DataFrame:
+    """One row per non-empty after-image of a routed entry, with its field map.
+
+    Columns: seq, image_no, topic, op, arrived_at, fields MAP<STRING,STRING>.
+    Redelivered entries are dropped after routing, so the deduplicating shuffle
+    carries only row data that reaches a topic.
+    """
+    return images_of(distinct_entries(routed_entries(entries)))
+
+
 def cdc_ingest(entries: DataFrame) -> DataFrame:
     """Per-image JSON messages for the order, order-line and user topics."""
     return routed_images(entries).select(

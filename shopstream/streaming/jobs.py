@@ -58,19 +58,23 @@ def _start(df: DataFrame, per_batch, checkpoint: str, trigger: dict | None,
     return writer.start()
 
 
-def _deduplicated_entries(entries: DataFrame) -> DataFrame:
-    """Change entries without redelivered copies (same seq), within the watermark.
+def _routed_images(entries: DataFrame) -> DataFrame:
+    """Routed change images without redelivered copies (same seq), within the watermark.
 
     A copy older than the watermark is dropped as late, which is also right.
+    Only routed row data enters the deduplication state.
     """
-    return (entries.withWatermark("arrived_at", CDC_LATENESS)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    routed = (cdc.routed_entries(entries).withWatermark("arrived_at", CDC_LATENESS)
+              .dropDuplicatesWithinWatermark(["seq"]))
+    return cdc.images_of(routed)
 
 
 def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Archive raw posts by day, route JSON objects to topics, quarantine the rest."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         decoded = logs.decode_posts(spread(batch)).persist()
         archive = decoded.select("post_id", "received_at", "body",
                                  C.utc_date(F.col("received_at")).alias("ingest_date"))
@@ -85,7 +89,7 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
 def start_cdc_ingest(entries: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Write each routed row image as a JSON message on its topic."""
-    images = cdc.routed_images(_deduplicated_entries(entries), deduplicate=False)
+    images = _routed_images(entries)
     messages = images.select("seq", "image_no", "topic", "arrived_at",
                              F.to_json("fields").alias("value"))
 
@@ -110,6 +114,8 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
     table = active_devices_table(out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         decoded = logs.decode_posts(spread(batch)).persist()
         write_batch_output(logs.rejects_of(decoded), f"{out_dir}/quarantine", batch_id)
         startups = logs.startups_of(decoded).persist()
@@ -139,11 +145,14 @@ def start_orders(entries: DataFrame, out_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Type order inserts, mask phones, quarantine bad ones and upsert by order id."""
     table = orders_table(out_dir)
-    images = cdc.routed_images(_deduplicated_entries(entries), deduplicate=False)
+    images = _routed_images(entries)
     order_images = images.where(F.col("topic") == F.lit("order"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = cdc.with_reject_reason(batch).persist()
+        if checked.isEmpty():
+            checked.unpersist()
+            return
         bad = checked.where(F.col("reason").isNotNull()).select("seq", "image_no", "topic", "reason")
         write_batch_output(bad, f"{out_dir}/quarantine", batch_id)
         typed = cdc.type_orders(checked.where(F.col("reason").isNull()))
@@ -167,11 +176,14 @@ def start_users(entries: DataFrame, out_dir: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Keep the user dimension current and log every user change."""
     table = users_table(out_dir)
-    images = cdc.routed_images(_deduplicated_entries(entries), deduplicate=False)
+    images = _routed_images(entries)
     user_images = cdc.valid_images(images, "user")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         changes = cdc.type_users(batch).withColumn("id_bucket", _id_bucket()).persist()
+        if changes.isEmpty():
+            changes.unpersist()
+            return
         write_batch_output(changes, f"{out_dir}/user_changes", batch_id, ["id_bucket"])
         table.upsert(changes.drop("op"), batch_id)
         changes.unpersist()
@@ -217,11 +229,16 @@ def start_alerts(posts: DataFrame, out_dir: str, checkpoint: str,
         F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("events"), "clicked")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         found = alerts.coupon_alerts(batch, min_accounts)
         throttled = alerts.alert_throttle(found)
         dated = throttled.withColumn(
             "alert_date", F.to_date(F.timestamp_millis(F.col("alert_minute") * 60000)))
         table.upsert(dated, batch_id)
+        batch.unpersist()
     return _start(activity_rows, per_batch, checkpoint, trigger, "alerts")
 
 
@@ -242,7 +259,7 @@ def start_sale_detail(entries: DataFrame, dict_words: DataFrame, users_dir: str,
     as of the later arrival of the pair (see ``start_users``).
     """
     table = sale_detail_table(out_dir)
-    images = cdc.routed_images(_deduplicated_entries(entries), deduplicate=False)
+    images = _routed_images(entries)
     orders = cdc.type_orders(cdc.valid_images(images, "order")).select(
         F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
         F.col("create_date").alias("dt"), F.col("arrived_at").alias("order_arrived_at"),
@@ -263,10 +280,15 @@ def start_sale_detail(entries: DataFrame, dict_words: DataFrame, users_dir: str,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         versions = sales.user_versions(read_user_changes(spark, users_dir))
         seqs = batch.select("order_detail_id", "order_seq", "line_seq")
         enriched = sales.user_enrich_asof(batch.select(*sales.PAIR_COLUMNS), versions)
         names = tokens.tokenize(batch, "sku_name", dictionary)
         rows = sales.sale_detail(enriched, names).join(seqs, "order_detail_id")
         table.upsert(rows, batch_id)
+        batch.unpersist()
     return _start(pairs, per_batch, checkpoint, trigger, "sale_detail")

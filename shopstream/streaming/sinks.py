@@ -72,10 +72,12 @@ class KeyedTable:
         parts = f"{self.meta}/{batch_id}.parts"
         part_schema = T.StructType([batch.schema[self.partition_by]])
         if not path_exists(spark, f"{staged}/_SUCCESS"):
+            batch = batch.persist()
             touched = self._partition_values(batch)
             (spark.createDataFrame([(v,) for v in touched], part_schema)
              .coalesce(1).write.mode("overwrite").parquet(parts))
             self._merge(batch, touched).write.mode("overwrite").parquet(staged)
+            batch.unpersist()
         touched = [r[0] for r in spark.read.schema(part_schema).parquet(parts).collect()]
         merged = spark.read.schema(batch.schema).parquet(staged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
