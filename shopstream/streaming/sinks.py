@@ -6,7 +6,7 @@ staged under the batch id, then published with a dynamic partition overwrite,
 and only then is the batch marked done. A replayed batch finds its marker and
 does nothing, or finds its complete staging and publishes it again; it never
 merges twice. Where a table format with MERGE INTO is available it should
-replace this class; the contract (key, preference, partitioning) stays.
+replace this class, keeping the same key, preference and partitioning.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over raw parquet tables and compare rows with Spark."""
+"""Run expected-result SQL in DuckDB over raw parquet tables and compare rows with Spark."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def diff(spark_df, con, sql: str, limit: int = 5):
     cols = spark_df.columns
     s = normalized_rows([r.asDict(recursive=True) for r in spark_df.collect()], cols)
     d_rows, d_names = duck_rows(con, sql)
-    assert set(cols) <= set(d_names), f"reference lacks columns {set(cols) - set(d_names)}"
+    assert set(cols) <= set(d_names), f"SQL result lacks columns {set(cols) - set(d_names)}"
     d = normalized_rows(d_rows, cols)
     missing = d - s
     extra = s - d

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions over the same rows."""
+"""Queries without expected-result SQL, checked against plain-Python versions over the same rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-made rows that pin boundaries: masking, ages, shares, windows, joins, paging."""
+"""Hand-made rows that pin boundaries: masking, ages, shares, windows, joins, paging.
+
+Every post, change entry, order, user and event below is made up for the test.
+"""
 
 from __future__ import annotations
 
@@ -37,6 +40,7 @@ def test_percent_half_up(spark):
 
 
 def test_strict_parsers(spark):
+    # Made-up times, amounts and counts in valid and broken forms.
     df = spark.createDataFrame([("2024-03-01 01:02:03", "12.50", "3"), ("2024-3-1 01:02:03", "1,234.50", "3.0"),
                                 ("2024-02-30 01:02:03", "N/A", "-1"), ("2024-03-01T01:02:03", "", "")],
                                "t string, m string, n string")
@@ -77,6 +81,7 @@ def test_log_stamp_replaces_client_time(spark):
 
 
 def test_first_visit_per_day_not_per_device(spark):
+    # Made-up startup posts of one device around midnight.
     rows = [(1, "d", ts("2024-03-01T09:30:00")), (2, "d", ts("2024-03-01T08:15:00")),
             (3, "d", ts("2024-03-02T00:00:00"))]
     bodies = [(pid, t, '{"type":"startup","mid":"%s"}' % m) for pid, m, t in rows]
@@ -92,6 +97,7 @@ def _events(spark, rows):
 
 
 def test_sliding_alerts_and_throttle(spark):
+    # Made-up coupon claims by three accounts on one device.
     ev = _events(spark, [(1, "m", "a", "coupon", "2024-03-01T10:00:01"),
                          (2, "m", "b", "coupon", "2024-03-01T10:00:22"),
                          (3, "m", "c", "coupon", "2024-03-01T10:00:43")])
@@ -125,6 +131,7 @@ def _orders_lines(spark, order_time, line_times):
 
 
 def test_interval_join_bounds(spark):
+    # A made-up order and lines arriving around it.
     o, l_ = _orders_lines(spark, "2024-03-01T10:00:00", ["2024-03-01T09:50:00", "2024-03-01T10:00:01",
                                                          "2024-03-01T10:10:00", "2024-03-01T10:10:01",
                                                          "2024-03-01T09:49:59"])
@@ -136,6 +143,7 @@ def test_interval_join_bounds(spark):
 
 
 def test_asof_enrichment(spark):
+    # A made-up user changed once, and sales before, between and at the changes.
     users = spark.createDataFrame([(1, 0, "u1", "x", "1", None, "M", "INSERT", ts("2024-03-01T09:00:00")),
                                    (2, 0, "u1", "x", "2", None, "M", "UPDATE", ts("2024-03-01T11:00:00"))],
                                   "seq long, image_no int, id string, login_name string, user_level string, "
@@ -149,6 +157,7 @@ def test_asof_enrichment(spark):
 
 
 def test_last_image_pair_wins_and_deletes_dropped(spark):
+    # Made-up change entries: a marker, a redelivered user insert, a delete and an order update.
     img = lambda *pairs: [{"name": n, "value": v} for n, v in pairs]
     entries = spark.createDataFrame([
         (1, ts("2024-03-01T10:00:00"), "TRANSACTIONBEGIN", None, None, None),
@@ -166,6 +175,7 @@ def test_last_image_pair_wins_and_deletes_dropped(spark):
 
 
 def test_search_paging(spark):
+    # Made-up search requests and hits.
     parsed = spark.createDataFrame([(1, dt.date(2024, 3, 1), ["x"], p, 2, True) for p in [1]] +
                                    [(2, dt.date(2024, 3, 1), ["x"], 3, 2, True),
                                     (3, dt.date(2024, 3, 1), ["x"], 4, 2, True),
@@ -181,6 +191,7 @@ def test_search_paging(spark):
 
 
 def test_late_posts_across_blocks(spark):
+    # Made-up receive times, some behind earlier posts.
     times = ["2024-03-01T10:00:00", "2024-03-01T10:30:00", "2024-03-01T10:05:00", "2024-03-01T10:25:00",
              "2024-03-01T10:30:00", "2024-03-01T10:19:59"]
     posts = spark.createDataFrame([(i + 1, ts(t), "x") for i, t in enumerate(times)],

@@ -1,11 +1,11 @@
-"""Each query with reference SQL returns exactly the rows DuckDB computes from it."""
+"""Each query with expected-result SQL returns exactly the rows DuckDB computes from it."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import diff, duck
-from shopstream.plans import alerts, dashboard, ingest, reference_sql, sales, search
+from shopstream.plans import alerts, dashboard, ingest, expected_sql, sales, search
 
 PLAN_MODULES = [ingest, dashboard, sales, search, alerts]
 
@@ -17,10 +17,10 @@ def plan(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
-def test_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", expected_sql.available())
+def test_matches_expected_sql(spark, sf001, name):
     missing, missing_rows, extra, extra_rows, ref_count = diff(
-        plan(name)(spark, sf001), duck(sf001), reference_sql.load(name))
+        plan(name)(spark, sf001), duck(sf001), expected_sql.load(name))
     assert (missing, extra) == (0, 0), (missing_rows, extra_rows)
 
 
@@ -28,8 +28,8 @@ def test_matches_reference_sql(spark, sf001, name):
                                   "parse_orders", "parse_order_lines", "parse_users",
                                   "cdc_rejects", "cdc_route_counts", "user_enrich_asof",
                                   "device_first_visits"])
-def test_matches_reference_sql_on_dirty_data(spark, data_root, name):
+def test_matches_expected_sql_on_dirty_data(spark, data_root, name):
     base = f"{data_root}/odd"
     missing, missing_rows, extra, extra_rows, _ = diff(
-        plan(name)(spark, base), duck(base), reference_sql.load(name))
+        plan(name)(spark, base), duck(base), expected_sql.load(name))
     assert (missing, extra) == (0, 0), (missing_rows, extra_rows)

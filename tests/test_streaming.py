@@ -130,6 +130,7 @@ def test_alert_job_closes_windows_and_matches_batch(spark, sf01, work):
 
 
 def test_keyed_table_replay_is_a_no_op(spark, work):
+    # Made-up keyed rows.
     rows = [("a", 1, dt.date(2024, 3, 1)), ("b", 2, dt.date(2024, 3, 1))]
     schema = "k string, v int, d date"
     table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d", relocating=True)
