@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -164,8 +165,12 @@ def test_cdc_ingest_values(spark, sf01):
 def test_realtime_hour_response_maps(spark, sf01):
     rows = {(r.metric, r.report_date, r.hour): (r.today, r.yesterday)
             for r in dashboard.hourly_vs_yesterday(spark, sf01).collect()}
-    for r in dashboard.realtime_hour_response(spark, sf01).collect():
+    maps = {(r.metric, r.report_date): r for r in dashboard.realtime_hour_response(spark, sf01).collect()}
+    assert set(maps) == {k[:2] for k in rows}
+    for (metric, day), r in maps.items():
         for hour, value in r.today.items():
-            assert rows[(r.metric, r.report_date, hour)][0] == pytest.approx(value)
+            assert rows[(metric, day, hour)][0] == pytest.approx(value)
         assert sum(r.today.values()) == pytest.approx(
-            sum(v[0] for k, v in rows.items() if k[:2] == (r.metric, r.report_date)))
+            sum(v[0] for k, v in rows.items() if k[:2] == (metric, day)))
+        before = maps.get((metric, day - dt.timedelta(days=1)))
+        assert r.yesterday == (before.today if before is not None else {})
