@@ -73,9 +73,11 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Archive raw posts by day, route JSON objects to topics, quarantine the rest."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        decoded = logs.decode_posts(spread(batch)).persist()
+        decoded = logs.decode_posts(batch).persist()
         archive = decoded.select("post_id", "received_at", "body",
                                  C.utc_date(F.col("received_at")).alias("ingest_date"))
         write_batch_output(archive, f"{out_dir}/archive", batch_id, ["ingest_date"])
@@ -83,6 +85,7 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
         bad = logs.rejects_of(decoded).where(F.col("reason") == F.lit("bad_json"))
         write_batch_output(bad, f"{out_dir}/quarantine", batch_id)
         decoded.unpersist()
+        batch.unpersist()
     return _start(posts, per_batch, checkpoint, trigger, "log_ingest")
 
 
@@ -114,9 +117,11 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
     table = active_devices_table(out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        decoded = logs.decode_posts(spread(batch)).persist()
+        decoded = logs.decode_posts(batch).persist()
         write_batch_output(logs.rejects_of(decoded), f"{out_dir}/quarantine", batch_id)
         startups = logs.startups_of(decoded).persist()
         firsts = activity.device_first_visits(startups).persist()
@@ -132,6 +137,7 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
         firsts.unpersist()
         startups.unpersist()
         decoded.unpersist()
+        batch.unpersist()
     return _start(posts, per_batch, checkpoint, trigger, "dau")
 
 
@@ -190,11 +196,19 @@ def start_users(entries: DataFrame, out_dir: str, checkpoint: str,
     return _start(user_images, per_batch, checkpoint, trigger, "users")
 
 
-def read_user_changes(spark, out_dir: str) -> DataFrame:
-    """The user change log written by ``start_users``, one row per image."""
-    return (spark.read.parquet(f"{out_dir}/user_changes")
-            .dropDuplicates(["seq", "image_no"])
-            .select(*cdc.USER_COLUMNS))
+def read_user_changes(spark, out_dir: str, for_users: DataFrame | None = None) -> DataFrame:
+    """The user change log written by ``start_users``, one row per image.
+
+    With ``for_users`` (a frame with a ``user_id`` column) only those users'
+    changes are read: their id buckets prune the log's partitions and a semi
+    join keeps their rows, so a micro-batch never scans the whole log.
+    """
+    log = spark.read.parquet(f"{out_dir}/user_changes")
+    if for_users is not None:
+        ids = for_users.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+        buckets = [r[0] for r in ids.select(_id_bucket().alias("b")).distinct().collect()]
+        log = log.where(F.col("id_bucket").isin(*buckets)).join(ids, "id", "left_semi")
+    return log.dropDuplicates(["seq", "image_no"]).select(*cdc.USER_COLUMNS)
 
 
 def alerts_table(out_dir: str) -> KeyedTable:
@@ -284,7 +298,7 @@ def start_sale_detail(entries: DataFrame, dict_words: DataFrame, users_dir: str,
         if batch.isEmpty():
             batch.unpersist()
             return
-        versions = sales.user_versions(read_user_changes(spark, users_dir))
+        versions = sales.user_versions(read_user_changes(spark, users_dir, batch))
         seqs = batch.select("order_detail_id", "order_seq", "line_seq")
         enriched = sales.user_enrich_asof(batch.select(*sales.PAIR_COLUMNS), versions)
         names = tokens.tokenize(batch, "sku_name", dictionary)

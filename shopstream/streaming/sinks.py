@@ -11,9 +11,10 @@ replace this class, keeping the same key, preference and partitioning.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,6 +33,28 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 marker file through the cluster file system."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
 def best_per_key(df: DataFrame, key: list[str], prefer: list[Column]) -> DataFrame:
     """Keep one row per key: the first by ``prefer``."""
     w = Window.partitionBy(*key).orderBy(*prefer)
@@ -70,32 +93,38 @@ class KeyedTable:
             return
         staged = f"{self.meta}/{batch_id}.staged"
         parts = f"{self.meta}/{batch_id}.parts"
-        part_schema = T.StructType([batch.schema[self.partition_by]])
         if not path_exists(spark, f"{staged}/_SUCCESS"):
             batch = batch.persist()
-            touched = self._partition_values(batch)
-            (spark.createDataFrame([(v,) for v in touched], part_schema)
-             .coalesce(1).write.mode("overwrite").parquet(parts))
-            self._merge(batch, touched).write.mode("overwrite").parquet(staged)
+            own = self._own_values(batch)
+            touched = self._moved_from(batch, own)
+            write_text(spark, parts, json.dumps([str(v) for v in touched if v not in own]))
+            self._merge(batch, own + touched).write.mode("overwrite").parquet(staged)
             batch.unpersist()
-        touched = [r[0] for r in spark.read.schema(part_schema).parquet(parts).collect()]
+        vacated = json.loads(read_text(spark, parts))
         merged = spark.read.schema(batch.schema).parquet(staged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_by).parquet(self.data))
-        self._clear_emptied(spark, batch.schema, merged, touched)
+        if vacated:
+            self._clear_emptied(spark, batch.schema, merged, vacated)
         touch(spark, done)
 
-    def _partition_values(self, batch: DataFrame) -> list:
-        """Partition values the batch may affect (a handful of days or buckets)."""
-        vals = batch.select(self.partition_by).distinct()
-        if self.relocating:
-            current = self.read(batch.sparkSession, batch.schema)
-            if current is not None:
-                moved = (current.select(*self.key, self.partition_by)
-                         .join(batch.select(*self.key).distinct(), self.key, "left_semi")
-                         .select(self.partition_by))
-                vals = vals.unionByName(moved).distinct()
-        return [r[0] for r in vals.collect()]
+    def _own_values(self, batch: DataFrame) -> list:
+        """Partition values of the batch's rows (a handful of days or buckets)."""
+        return [r[0] for r in batch.select(self.partition_by).distinct().collect()]
+
+    def _moved_from(self, batch: DataFrame, own: list) -> list:
+        """Other partitions that hold an older row of a batch key, for relocating tables."""
+        if not self.relocating:
+            return []
+        current = self.read(batch.sparkSession, batch.schema)
+        if current is None:
+            return []
+        col = F.col(self.partition_by)
+        elsewhere = current.select(*self.key, self.partition_by).where(
+            ~col.isin(*[v for v in own if v is not None]) if any(v is not None for v in own)
+            else F.lit(True))
+        moved = elsewhere.join(batch.select(*self.key).distinct(), self.key, "left_semi")
+        return [r[0] for r in moved.select(self.partition_by).distinct().collect()]
 
     def _merge(self, batch: DataFrame, touched: list) -> DataFrame:
         current = self.read(batch.sparkSession, batch.schema)
@@ -108,13 +137,11 @@ class KeyedTable:
         existing = current.where(cond).select(*batch.columns)
         return best_per_key(existing.unionByName(batch), self.key, self.prefer)
 
-    def _clear_emptied(self, spark: SparkSession, schema, merged: DataFrame, touched: list) -> None:
-        """Rewrite as empty any touched partition whose last row moved elsewhere."""
-        if not self.relocating:
-            return
-        kept = {r[0] for r in merged.select(self.partition_by).distinct().collect()}
-        for value in touched:
-            if value is None or value in kept:
+    def _clear_emptied(self, spark: SparkSession, schema, merged: DataFrame, vacated: list) -> None:
+        """Rewrite as empty each vacated partition whose last row moved elsewhere."""
+        kept = {str(r[0]) for r in merged.select(self.partition_by).distinct().collect()}
+        for value in vacated:
+            if value in kept:
                 continue
             empty = spark.createDataFrame([], schema).drop(self.partition_by)
             empty.write.mode("overwrite").parquet(f"{self.data}/{self.partition_by}={value}")

@@ -143,3 +143,13 @@ def test_keyed_table_replay_is_a_no_op(spark, work):
     again = sorted(table.read(spark, spark.createDataFrame([], schema).schema).collect())
     assert snapshot == again
     assert [(r.k, r.v, r.d.day) for r in again] == [("a", 5, 2), ("b", 2, 1)]
+
+
+def test_keyed_table_moves_a_key_out_of_its_partition(spark, work):
+    # Made-up keyed rows; key c moves from one day to another and leaves its day empty.
+    schema = "k string, v int, d date"
+    table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d", relocating=True)
+    table.upsert(spark.createDataFrame([("c", 1, dt.date(2024, 3, 5)), ("e", 1, dt.date(2024, 3, 7))], schema), 0)
+    table.upsert(spark.createDataFrame([("c", 2, dt.date(2024, 3, 6))], schema), 1)
+    rows = sorted((r.k, r.v, r.d.day) for r in table.read(spark, spark.createDataFrame([], schema).schema).collect())
+    assert rows == [("c", 2, 6), ("e", 1, 7)]
