@@ -44,15 +44,15 @@ def decode_posts(posts: DataFrame) -> DataFrame:
     mid_is_text = F.schema_of_variant(F.try_variant_get(doc, "$.mid", "variant")) == F.lit("STRING")
     checks = F.struct(is_object.alias("is_object"), _field(doc, "type").alias("log_type"),
                       F.when(mid_is_text, C.strip_space(_field(doc, "mid"))).alias("mid"))
-    checked = materialize(parsed, "_checks", checks)
-    mid = F.col("_checks.mid")
+    checked = materialize(parsed, "_flags", checks)
+    mid = F.col("_flags.mid")
     return checked.select(
         *posts.columns,
-        F.when(F.col("_checks.is_object"), doc).alias("doc"),
-        F.col("_checks.is_object").alias("is_object"),
-        F.col("_checks.log_type").alias("log_type"),
+        F.when(F.col("_flags.is_object"), doc).alias("doc"),
+        F.col("_flags.is_object").alias("is_object"),
+        F.col("_flags.log_type").alias("log_type"),
         F.when(F.length(mid) > 0, mid).alias("mid"),
-        F.when(~F.col("_checks.is_object"), F.lit("bad_json"))
+        F.when(~F.col("_flags.is_object"), F.lit("bad_json"))
          .when(F.coalesce(F.length(mid), F.lit(0)) == 0, F.lit("no_mid")).alias("reason"))
 
 
