@@ -246,3 +246,22 @@ def test_breakdowns_sum_to_daily_totals(spark, sf01):
         mix[r.create_date] = (n + r.orders, a + (r.amount or 0))
     assert {d: v[0] for d, v in mix.items()} == {d: v[0] for d, v in totals.items()}
     assert all(mix[d][1] == (totals[d][1] or 0) for d in totals)
+
+
+def test_late_posts_random_against_scan(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up receive times with bursts of posts landing up to an hour late.
+    base = ts("2024-03-01T00:00:00")
+    times = [base + dt.timedelta(seconds=i * 30 - (rng.random() < 0.2) * rng.randint(0, 3600))
+             for i in range(300)]
+    posts = spark.createDataFrame([(i + 1, t, "x") for i, t in enumerate(times)],
+                                  "post_id long, received_at timestamp, body string")
+    want, high = {}, None
+    for i, t in enumerate(times):
+        if high is not None and (high - t).total_seconds() * 1000 > 600_000:
+            want[i + 1] = int((high - t).total_seconds() * 1000)
+        high = t if high is None else max(high, t)
+    for block in [1, 7, 64, 1 << 20]:
+        got = {r.post_id: r.lateness_ms for r in activity.late_posts(posts, block_size=block).collect()}
+        assert got == want, block

@@ -153,3 +153,19 @@ def test_keyed_table_moves_a_key_out_of_its_partition(spark, work):
     table.upsert(spark.createDataFrame([("c", 2, dt.date(2024, 3, 6))], schema), 1)
     rows = sorted((r.k, r.v, r.d.day) for r in table.read(spark, spark.createDataFrame([], schema).schema).collect())
     assert rows == [("c", 2, 6), ("e", 1, 7)]
+
+
+def test_keyed_table_publishes_a_staged_batch_after_a_crash(spark, work):
+    # Made-up keyed rows; the first attempt stops after staging, before publishing.
+    schema = "k string, v int, d date"
+    table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d")
+    table.upsert(spark.createDataFrame([("a", 1, dt.date(2024, 3, 1))], schema), 0)
+    batch = spark.createDataFrame([("a", 3, dt.date(2024, 3, 1)), ("b", 1, dt.date(2024, 3, 1))], schema)
+    from shopstream.streaming.sinks import write_text
+    write_text(spark, f"{table.meta}/1.parts", "[]")
+    table._merge(batch, [dt.date(2024, 3, 1)]).write.mode("overwrite").parquet(f"{table.meta}/1.staged")
+    before = sorted((r.k, r.v) for r in table.read(spark).collect())
+    assert before == [("a", 1)]
+    # The replayed batch may differ in row order or content; the staged merge is what gets published.
+    table.upsert(spark.createDataFrame([("a", 3, dt.date(2024, 3, 1))], schema), 1)
+    assert sorted((r.k, r.v) for r in table.read(spark).collect()) == [("a", 3), ("b", 1)]
