@@ -17,11 +17,11 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, base_dir: str):
-    """Parsed requests, the sale index, matched terms and hits, each computed once."""
+    """Parsed requests and the sale index (each computed once), matched terms and hits."""
     parsed = checkpointed(_parsed(spark, base_dir))
     index = checkpointed(sale_detail_index(spark, base_dir))
-    matched = checkpointed(search.match_terms(parsed, index))
-    return parsed, index, matched, checkpointed(search.keyword_hits(matched))
+    matched = search.match_terms(parsed, index)
+    return parsed, index, matched, search.keyword_hits(matched)
 
 
 def keyword_match(spark: SparkSession, base_dir: str) -> DataFrame:
