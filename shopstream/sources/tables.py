@@ -78,8 +78,13 @@ def spread(df: DataFrame) -> DataFrame:
     such a scan is dealt out round-robin first; a scan that already has enough
     splits, as any large table does, is left alone.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
