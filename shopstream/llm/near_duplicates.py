@@ -13,22 +13,24 @@ reaches a threshold, and the connected groups of links are the near-duplicates.
    ``MISS`` (uniform prior on the similarity).
 4. Survivors are confirmed on their full shingle sets.
 
-A bucket never gives all its pairs. Each round, a few members are compared with
-those that are not yet in the same group; once they are linked, comparing them
-with each other could add nothing. Rounds go on, with ever more members, until no
-bucket holds two groups with members still to be compared. So no link between
-different groups is lost, and a bucket of n near copies costs some n comparisons.
+A bucket never gives all its pairs. First, its members are compared with the one
+of the smallest id, which links most copies of a text. Only buckets that still hold
+several groups need more: there the members outside the largest group meet all
+others, in blocks of bounded size. The comparison stays within the task and gives
+one link for each two groups that belong together. Pairs within a group could add
+nothing, so no link between different groups is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import bloom
@@ -37,9 +39,9 @@ from shopstream.session import checkpointed
 
 BANDS, ROWS = 24, 4
 # Chance at which a pair that reaches the threshold may be dropped by its signature.
-MISS = 1e-6
-# Members of a bucket compared with all others in the second round; 16 times more in each later one.
-PIVOTS = 16
+MISS = 1e-5
+# Members of a bucket that meet in one comparison, on either side.
+BLOCK = 512
 
 
 def shingles(text: str | None, words_each: int) -> np.ndarray:
@@ -72,8 +74,8 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     a, b = _permutations()
     short = (hashes >> np.uint64(32)).astype(np.uint32)[:, None]
     smallest = np.full(len(a), 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(short), 512):
-        smallest = np.minimum(smallest, (short[at:at + 512] * a + b).min(axis=0))
+    for at in range(0, len(short), 128):
+        smallest = np.minimum(smallest, (short[at:at + 128] * a + b).min(axis=0))
     return smallest
 
 
@@ -99,7 +101,7 @@ def fingerprints(docs: DataFrame, words_each: int) -> DataFrame:
 
 
 @lru_cache(maxsize=8)
-def least_matches(threshold: float) -> tuple[tuple[int, int], ...]:
+def least_matches(percent: int) -> tuple[tuple[int, int], ...]:
     """(values compared, matches needed to go on) for each batch of the signature.
 
     With a uniform prior, the similarity after m matches in n values follows
@@ -112,41 +114,51 @@ def least_matches(threshold: float) -> tuple[tuple[int, int], ...]:
         for m in range(n + 1):
             log = m * np.log(grid) + (n - m) * np.log1p(-grid)
             density = np.exp(log - log.max())
-            if density[grid >= threshold].sum() >= MISS * density.sum():
+            if density[grid >= percent / 100].sum() >= MISS * density.sum():
                 needed.append((n, m))
                 break
     return tuple(needed)
 
 
-def plausible(pairs: DataFrame, threshold: float) -> DataFrame:
+# The values of a signature in the order in which they are compared: the bands that
+# brought a pair together are spread over the batches.
+ORDER = np.arange(BANDS * ROWS).reshape(BANDS, ROWS).T.ravel()
+
+
+def within_reach(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """The rows whose signatures leave the threshold within reach; either side may be a single row."""
+    same = (left == right)[:, ORDER]
+    alive = np.arange(len(same))
+    for n, m in least_matches(percent):
+        alive = alive[same[alive, :n].sum(axis=1) >= m]
+    return alive
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+
+
+def plausible(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose signatures leave the threshold within reach."""
     def run(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32)
-                           .reshape(batch.num_rows, -1) for c in ("sig_a", "sig_b"))
-            # the bands that brought pairs together are spread over the batches of values
-            order = np.arange(BANDS * ROWS).reshape(BANDS, ROWS).T.ravel()
-            alive = np.arange(batch.num_rows)
-            for n, m in least_matches(threshold):
-                same = (left[alive][:, order[:n]] == right[alive][:, order[:n]]).sum(axis=1)
-                alive = alive[same >= m]
+            alive = within_reach(_signatures(batch.column("sig_a")), _signatures(batch.column("sig_b")), percent)
             yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(alive)) for c in ("a", "b")],
                                              names=["a", "b"])
 
     return pairs.select("a", "b", "sig_a", "sig_b").mapInArrow(run, "a long, b long")
 
 
-def shingle_sets(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
-    """(id, members) of the documents in ``ids``: the sorted shingle hashes as bytes.
+def shingle_sets(docs: DataFrame, ids: DataFrame, words_each: int, short: bool = False) -> DataFrame:
+    """(id, members) of the documents in ``ids``: the sorted shingle hashes as bytes, with 32 bits each if ``short``.
 
     A Bloom filter of the ids keeps the other documents' texts from being shingled
     and shuffled; the join that follows removes the few it lets through.
     """
     def run(batches):
         for batch in batches:
-            members = [shingles(text.as_py(), words_each).tobytes() for text in batch.column("text")]
+            found = (shingles(text.as_py(), words_each) for text in batch.column("text"))
+            members = [(x >> np.uint64(32)).astype(np.uint32).tobytes() if short else x.tobytes() for x in found]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(members, pa.binary())],
                                              names=["id", "members"])
 
@@ -174,12 +186,74 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "members_a", "members_b").mapInArrow(run, "a long, b long")
 
 
-def _with_groups(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Bucket members with the smallest id of the group each has joined so far."""
-    if groups is None:
-        return members.withColumn("grp", F.col("id"))
-    return (members.join(groups, "id", "left")
-            .select("bucket", "id", F.coalesce("component", "id").alias("grp")))
+def _groups(found: DataFrame) -> DataFrame:
+    return connected_components(found).select(F.col("node").alias("id"), F.col("component").alias("grp"))
+
+
+def across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different groups of a bucket, one for each two groups and block.
+
+    ``members`` has bucket, band, id, grp and signature, ``sets`` the short shingle
+    hashes of each id. Members outside a bucket's largest group meet all members, in
+    blocks of about ``BLOCK`` on either side, so no task holds a whole bucket.
+    """
+    sizes = members.groupBy("bucket", "grp").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("bucket").agg(F.max_by("grp", F.struct("n", "grp")).alias("largest"),
+                                        F.sum("n").alias("n"), F.max("n").alias("most"))
+    rows = (members.join(sizes, "bucket").withColumn("few", F.col("grp") != F.col("largest"))
+            .withColumn("all_blocks", (F.col("n") / BLOCK).cast("long") + 1)
+            .withColumn("few_blocks", ((F.col("n") - F.col("most")) / BLOCK).cast("long") + 1))
+    own, zero = F.xxhash64("id"), F.lit(0).cast("long")
+    everyone = rows.select(*members.columns, F.lit(False).alias("few"), F.pmod(own, "all_blocks").alias("i"),
+                           F.explode(F.sequence(zero, F.col("few_blocks") - 1)).alias("j"))
+    outside = rows.where("few").select(*members.columns, "few",
+                                       F.explode(F.sequence(zero, F.col("all_blocks") - 1)).alias("i"),
+                                       F.pmod(own, "few_blocks").alias("j"))
+    blocks = (everyone.unionByName(outside).join(sets, "id")
+              .select(F.xxhash64("bucket", "i", "j").alias("block"), "band", "few", "id", "grp", "signature", "members")
+              .repartition("block").sortWithinPartitions("block"))
+
+    def run(batches):
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([waiting, table]) if waiting is not None else table
+            keys = table.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+            for start, end in zip(cuts, cuts[1:]):
+                yield from _block_links(table.slice(start, end - start), percent)
+            waiting = table.slice(cuts[-1])
+        if waiting is not None and waiting.num_rows:
+            yield from _block_links(waiting, percent)
+
+    return blocks.mapInArrow(run, "a long, b long").distinct()
+
+
+def _block_links(block: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """The links of one block that join different groups.
+
+    A pair that shares several bands is compared in the first of them only.
+    """
+    few, ids, groups = (block.column(c).to_numpy() for c in ("few", "id", "grp"))
+    signatures, groups, band = _signatures(block.column("signature")), groups.copy(), block.column("band")[0].as_py()
+    sets = [np.frombuffer(x, np.uint32) for x in block.column("members").to_pylist()]
+    sizes, others, found = np.array([len(x) for x in sets]), np.flatnonzero(~few), []
+    for x in np.flatnonzero(few):
+        near = others[groups[others] != groups[x]]
+        near = near[within_reach(signatures[near], signatures[x], percent)]
+        shared_bands = (signatures[near] == signatures[x]).reshape(-1, BANDS, ROWS).all(axis=2)
+        near = near[shared_bands.argmax(axis=1) == band]
+        if not len(near):
+            continue
+        members = np.concatenate([sets[y] for y in near])
+        hit = sets[x][np.minimum(np.searchsorted(sets[x], members), sizes[x] - 1)] == members
+        shared = np.add.reduceat(hit, np.cumsum(np.append(0, sizes[near][:-1])), dtype=np.int64)
+        for y in near[100 * shared >= percent * (sizes[x] + sizes[near] - shared)]:
+            if groups[y] != groups[x]:
+                found.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+                groups[groups == groups[x]] = groups[y]
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
 def links(classes: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -187,42 +261,29 @@ def links(classes: DataFrame, docs: DataFrame, words_each: int, percent: int) ->
 
     ``classes`` holds (id, signature) of one document for each distinct set.
     """
-    threshold = percent / 100
+    def confirm(survivors: DataFrame) -> DataFrame:
+        ids = survivors.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        return checkpointed(confirmed(survivors, shingle_sets(docs, ids, words_each), percent))
+
     signatures = classes.select("id", "signature")
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                         lambda i: F.xxhash64(i, F.substring("signature", i * 4 * ROWS + 1, F.lit(4 * ROWS))))
-    buckets = signatures.select("id", F.explode(bands).alias("bucket"))
-    first = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    shared = first.where("last > pivot").select("bucket", "pivot")
+    buckets = signatures.select("id", F.posexplode(bands).alias("band", "bucket"))
+    shared = (buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where("last > first").select("bucket", "first"))
     members = checkpointed(buckets.join(shared, "bucket"))
-    pairs = members.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    seen = members.select("bucket", F.col("pivot").alias("id")).distinct()
-    members = members.select("bucket", "id")
-    sets, found, groups, pivots = None, None, None, PIVOTS
-    while True:
-        compared = (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("sig_a")), "a")
-                    .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("sig_b")), "b"))
-        survivors = checkpointed(plausible(compared, threshold))
-        ids = survivors.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        new = checkpointed(confirmed(survivors, shingle_sets(docs, ids, words_each), percent))
-        found = new if found is None else found.unionByName(new)
-        groups = checkpointed(connected_components(found).select(F.col("node").alias("id"), "component"))
-        # a bucket is open while members not yet compared with all others belong to more than one group
-        waiting = _with_groups(members.join(seen, ["bucket", "id"], "left_anti"), groups)
-        still = (waiting.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+    pairs = members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    compared = (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("sig_a")), "a")
+                .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("sig_b")), "b"))
+    found = confirm(checkpointed(plausible(compared, percent)))
+    groups = connected_components(found).select(F.col("node").alias("id"), F.col("component").alias("grp"))
+    grouped = members.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+    # all were compared with the first member, so a bucket is done if the others are in one group
+    undecided = (grouped.where("id > first").groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
                  .where("low < high").select("bucket"))
-        members = checkpointed(members.join(still, "bucket", "left_semi"))
-        if members.isEmpty():
-            return found
-        grouped = _with_groups(members, groups)
-        by_chance = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(pivots)), "id")
-        chosen = (members.join(seen, ["bucket", "id"], "left_anti").withColumn("place", F.row_number().over(by_chance))
-                  .where(F.col("place") <= pivots).select("bucket", "id"))
-        seen = checkpointed(seen.unionByName(chosen))
-        pivot = _with_groups(chosen, groups).select("bucket", F.col("id").alias("p"), F.col("grp").alias("p_grp"))
-        pairs = (grouped.join(pivot, "bucket").where("grp != p_grp")
-                 .select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct())
-        pivots *= 16
+    waiting = checkpointed(grouped.join(undecided, "bucket", "left_semi").drop("first").join(signatures, "id"))
+    sets = shingle_sets(docs, waiting.select("id").distinct(), words_each, short=True)
+    return found.unionByName(confirm(checkpointed(across_groups(waiting, sets, percent))))
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
