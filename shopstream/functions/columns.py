@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 # Surrounding white space in posted values (Unicode-aware, like str.strip).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Exact textual forms accepted by the strict parsers.
-WALL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-PLAIN_DIGITS_PATTERN = r"^[0-9]+$"
+# Exact textual forms accepted by the strict parsers; \z, unlike $, allows no final line break.
+WALL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+PLAIN_DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def strip_space(c: Column) -> Column:

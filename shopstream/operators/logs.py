@@ -36,11 +36,17 @@ def decode_posts(posts: DataFrame) -> DataFrame:
     when ``mid`` is missing, null, not a string or blank, else null.
     """
     body = F.col("body")
-    trimmed = F.trim(body, F.lit(_JSON_SPACE))
-    parsed = materialize(posts, "doc", F.try_parse_json(body))
+    # The parser stops after the first value. Between brackets, with its own hash as an
+    # end mark, a body of two objects, or with anything after the first, has another shape.
+    mark = F.xxhash64(body)
+    bracketed = F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]"))
+    parsed = materialize(posts, "_all", F.try_parse_json(bracketed))
+    whole = (F.try_variant_get("_all", "$[1]", "long").eqNullSafe(mark)
+             & F.try_variant_get("_all", "$[2]", "variant").isNull()
+             & F.trim(body, F.lit(_JSON_SPACE)).startswith("{"))
+    parsed = materialize(parsed, "doc", F.when(whole, F.try_variant_get("_all", "$[0]", "variant")))
     doc = F.col("doc")
-    is_object = F.coalesce(doc.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"),
-                           F.lit(False))
+    is_object = doc.isNotNull()
     mid_is_text = F.schema_of_variant(F.try_variant_get(doc, "$.mid", "variant")) == F.lit("STRING")
     checks = F.struct(is_object.alias("is_object"), _field(doc, "type").alias("log_type"),
                       F.when(mid_is_text, C.strip_space(_field(doc, "mid"))).alias("mid"))
@@ -141,8 +147,10 @@ def events_of(decoded: DataFrame) -> DataFrame:
     d = decoded.where(F.col("reason").isNull()
                       & ~F.col("log_type").eqNullSafe(F.lit("startup")))
     doc = F.col("doc")
+    # ids are kept as written, so 12.0 stays 12.0; a variant would normalise the number
+    d = materialize(d, "_ids", F.from_json("body", ", ".join(f"{f} string" for f in EVENT_ID_FIELDS)))
     d = d.select("post_id", "received_at", "mid", _uid(doc).alias("uid"),
                  *[_field(doc, f).alias(f) for f in EVENT_FIELDS], "log_type",
                  _field(doc, "evid").alias("evid"),
-                 *[_field(doc, f).alias(f) for f in EVENT_ID_FIELDS])
+                 *[F.col(f"_ids.{f}").alias(f) for f in EVENT_ID_FIELDS])
     return _with_time(d).select(*EVENT_COLUMNS)

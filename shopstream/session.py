@@ -13,9 +13,12 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone so dates and hours are UTC wherever the job runs."""
+    """Pin the session settings that parsing relies on: UTC dates and hours, repeated JSON keys."""
     if spark.conf.get("spark.sql.session.timeZone") != SESSION_TIME_ZONE:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    # A post may name a key twice; the last value counts, as in most JSON parsers.
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
