@@ -110,9 +110,14 @@ def cdc_rejects(entries: DataFrame) -> DataFrame:
             .select("seq", "image_no", "topic", "reason"))
 
 
-def typed_images(entries: DataFrame, topic: str) -> DataFrame:
-    """Images of one topic that pass the quarantine rules."""
-    return valid_images(routed_images(entries), topic)
+def typed_images(entries: DataFrame, topic: str, distinct: bool = True) -> DataFrame:
+    """Images of one topic that pass the quarantine rules.
+
+    Other topics go before any shuffle. Redelivered entries are dropped unless
+    ``distinct`` is false, for callers that keep one row per id anyway.
+    """
+    routed = routed_entries(entries).where(F.col("topic") == F.lit(topic))
+    return valid_images(images_of(distinct_entries(routed) if distinct else routed), topic)
 
 
 def valid_images(images: DataFrame, topic: str) -> DataFrame:
@@ -153,7 +158,7 @@ def type_orders(images: DataFrame) -> DataFrame:
 
 def parse_orders(entries: DataFrame) -> DataFrame:
     """One typed order per id, from captured order inserts."""
-    return latest_per_id(type_orders(typed_images(entries, "order"))).select(*ORDER_COLUMNS)
+    return latest_per_id(type_orders(typed_images(entries, "order", distinct=False))).select(*ORDER_COLUMNS)
 
 
 def type_order_lines(images: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def type_order_lines(images: DataFrame) -> DataFrame:
 
 def parse_order_lines(entries: DataFrame) -> DataFrame:
     """One typed order line per id; lines carry only their arrival time."""
-    return latest_per_id(type_order_lines(typed_images(entries, "order_detail"))
+    return latest_per_id(type_order_lines(typed_images(entries, "order_detail", distinct=False))
                          ).select(*LINE_COLUMNS)
 
 
@@ -191,7 +196,7 @@ def cdc_route_counts(entries: DataFrame) -> DataFrame:
     return (e.groupBy(C.utc_date(F.col("arrived_at")).alias("arrival_date"),
                       "entry_type", "table_name", "op")
             .agg(F.count(F.lit(1)).alias("entries"),
-                 F.sum(F.coalesce(F.size("row_images"), F.lit(0))).cast("long").alias("images"))
+                 F.sum(F.coalesce(F.array_size("row_images"), F.lit(0))).cast("long").alias("images"))
             .withColumn("route", F.when(F.col("entry_type") == F.lit("ROWDATA"),
                                         topic_of(F.col("table_name"), F.col("op"))))
             .withColumn("route", F.coalesce(F.col("route"), F.lit("dropped")))
