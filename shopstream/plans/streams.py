@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import activity, cdc, sales
+from shopstream.plans import dashboard, ingest, sales
 from shopstream.session import fresh_output_dir, use_utc
 from shopstream.sources import tables
 from shopstream.streaming import jobs
+from shopstream.streaming.sinks import path_exists
 
 ONCE = {"availableNow": True}
 
@@ -25,14 +26,22 @@ def run_to_end(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _written(table: DataFrame | None, like: DataFrame) -> DataFrame:
+    """What a job wrote; without any row, an empty frame with the columns of its batch form."""
+    return like.limit(0) if table is None else table.select(*like.columns)
+
+
+def _topics(spark: SparkSession, out: str) -> DataFrame | None:
+    return spark.read.parquet(f"{out}/topics") if path_exists(spark, f"{out}/topics") else None
+
+
 def log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the log collector job; return the routed messages it wrote to the topics."""
     use_utc(spark)
     out = fresh_output_dir(spark, "log_ingest")
     run_to_end(jobs.start_log_ingest(tables.stream_table(spark, base_dir, "app_logs"),
                                      out, f"{out}/_checkpoint", ONCE))
-    return (spark.read.parquet(f"{out}/topics")
-            .select("post_id", "received_at", "ingest_date", "topic", "value"))
+    return _written(_topics(spark, out), ingest.log_routes(spark, base_dir))
 
 
 def cdc_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,8 +50,7 @@ def cdc_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "cdc_ingest")
     run_to_end(jobs.start_cdc_ingest(tables.stream_table(spark, base_dir, "binlog_entries"),
                                      out, f"{out}/_checkpoint", ONCE))
-    return (spark.read.parquet(f"{out}/topics")
-            .select("seq", "image_no", "topic", "arrived_at", "value"))
+    return _written(_topics(spark, out), ingest.cdc_messages(spark, base_dir))
 
 
 def dau_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ def dau_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "dau_stream")
     run_to_end(jobs.start_dau(tables.stream_table(spark, base_dir, "app_logs"),
                               out, f"{out}/_checkpoint", ONCE))
-    return jobs.active_devices_table(out).read(spark).select(*activity.FIRST_VISIT_COLUMNS)
+    return _written(jobs.active_devices_table(out).read(spark), dashboard.device_first_visits(spark, base_dir))
 
 
 def order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +68,7 @@ def order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "order_stream")
     run_to_end(jobs.start_orders(tables.stream_table(spark, base_dir, "binlog_entries"),
                                  out, f"{out}/_checkpoint", ONCE))
-    return jobs.orders_table(out).read(spark).select(*cdc.ORDER_COLUMNS)
+    return _written(jobs.orders_table(out).read(spark), ingest.parse_orders(spark, base_dir))
 
 
 def user_dimension_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +77,7 @@ def user_dimension_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "user_dimension_stream")
     run_to_end(jobs.start_users(tables.stream_table(spark, base_dir, "binlog_entries"),
                                 out, f"{out}/_checkpoint_users", ONCE))
-    return jobs.users_table(out).read(spark).select(*sales.USER_LATEST_COLUMNS)
+    return _written(jobs.users_table(out).read(spark), sales.user_latest(spark, base_dir))
 
 
 def sale_detail_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,4 +93,4 @@ def sale_detail_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run_to_end(jobs.start_sale_detail(tables.stream_table(spark, base_dir, "binlog_entries"),
                                       tables.dict_words(spark, base_dir), out, out,
                                       f"{out}/_checkpoint_sales", ONCE))
-    return jobs.sale_detail_table(out).read(spark).select(*sales.SALE_DETAIL_COLUMNS)
+    return _written(jobs.sale_detail_table(out).read(spark), sales.sale_detail_index(spark, base_dir))

@@ -53,6 +53,7 @@ DICT_WORDS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "app_logs": APP_LOGS_SCHEMA,
+    "later_launches": APP_LOGS_SCHEMA,
     "binlog_entries": BINLOG_SCHEMA,
     "search_requests": SEARCH_REQUESTS_SCHEMA,
     "provinces": PROVINCES_SCHEMA,
@@ -70,27 +71,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*SCHEMAS[name].fieldNames())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came in fewer splits than the cluster has cores.
+def app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App log posts, dealt out over ``shopstream.scan.tasks`` tasks if the session sets it.
 
-    A parquet row group is the smallest split, so a table written as one
-    large row group is read by one task. Raw-table parsing is CPU-bound, so
-    such a scan is dealt out round-robin first; a scan that already has enough
-    splits, as any large table does, is left alone.
+    A parquet row group is the smallest split, so a table landed as one large row
+    group is parsed by one task. Set the number for such tables only: it shuffles
+    every body.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
+    posts = read_table(spark, base_dir, "app_logs")
+    tasks = spark.conf.get("shopstream.scan.tasks", None)
+    return posts.repartition(int(tasks)) if tasks else posts
 
 
-def app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "app_logs"))
+def later_launches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launch posts of the two weeks after ``app_logs``."""
+    return read_table(spark, base_dir, "later_launches")
 
 
 def binlog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,15 +110,14 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  spread_to: int | None = None) -> DataFrame:
     """A raw table as a file stream.
 
-    The folder is watched for new ``<name>*.parquet`` files, so a producer that
-    lands one file per interval feeds one micro-batch per file. The declared
+    ``<name>*.parquet`` may be files or folders of part files; both are watched, so
+    a producer that lands one file per interval feeds one micro-batch per file. The declared
     schema is always given: a stream never infers it. ``spread_to`` deals the
     rows of each micro-batch out over that many tasks, for producers that land
     few large files; a partitioned source such as Kafka does not need it.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(base_dir)
+    stream = reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")
     return stream.repartition(spread_to) if spread_to else stream

@@ -17,7 +17,8 @@ Job outputs under ``out_dir``:
   distinct devices, and devices not seen that day before the batch);
 - orders: ``orders`` (by create_date), ``quarantine``;
 - users: ``users`` (current dimension, by id bucket), ``user_changes`` (change log);
-- alerts: ``alerts`` (throttled alert index, by alert day), ``quarantine``;
+- alerts: ``alerts`` (throttled alert index, by alert day), and ``quarantine``
+  from ``start_log_quarantine``, which runs beside it;
 - sale detail: ``sale_detail`` (index by dt).
 """
 
@@ -29,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions import columns as C
 from shopstream.operators import activity, alerts, cdc, logs, sales, tokens
-from shopstream.sources.tables import spread
-from shopstream.streaming.sinks import KeyedTable, write_batch_output
+from shopstream.sources.tables import BINLOG_SCHEMA
+from shopstream.streaming.sinks import KeyedTable, best_per_key, path_exists, write_batch_output
 
 # Posts may land up to 40 hours after later-stamped ones; windows stay open that long.
 LOG_LATENESS = "41 hours"
@@ -73,7 +74,7 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Archive raw posts by day, route JSON objects to topics, quarantine the rest."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
             return
@@ -117,7 +118,7 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
     table = active_devices_table(out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
             return
@@ -132,7 +133,9 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
                   .join(new.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_devices")),
                         "log_date", "left")
                   .fillna(0, ["new_devices"]))
-        write_batch_output(counts, f"{out_dir}/batch_counts", batch_id)
+        # a replayed batch would find its own devices in the table and count none as new
+        if not path_exists(batch.sparkSession, f"{out_dir}/batch_counts/batch_id={batch_id}"):
+            write_batch_output(counts, f"{out_dir}/batch_counts", batch_id)
         table.upsert(firsts, batch_id)
         firsts.unpersist()
         startups.unpersist()
@@ -203,6 +206,8 @@ def read_user_changes(spark, out_dir: str, for_users: DataFrame | None = None) -
     changes are read: their id buckets prune the log's partitions and a semi
     join keeps their rows, so a micro-batch never scans the whole log.
     """
+    if not path_exists(spark, f"{out_dir}/user_changes"):  # no user captured yet
+        return cdc.parse_users(spark.createDataFrame([], BINLOG_SCHEMA))
     log = spark.read.parquet(f"{out_dir}/user_changes")
     if for_users is not None:
         ids = for_users.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -211,6 +216,14 @@ def read_user_changes(spark, out_dir: str, for_users: DataFrame | None = None) -
     return log.dropDuplicates(["seq", "image_no"]).select(*cdc.USER_COLUMNS)
 
 
+def start_log_quarantine(posts: DataFrame, out_dir: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the posts that the alert job cannot use, with the reason."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(batch, f"{out_dir}/quarantine", batch_id)
+    return _start(logs.log_rejects(posts), per_batch, checkpoint, trigger, "log_quarantine")
+
+
 def alerts_table(out_dir: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/alerts", ["alert_id"], [F.col("window_start").asc()],
                       "alert_date")
@@ -298,10 +311,12 @@ def start_sale_detail(entries: DataFrame, dict_words: DataFrame, users_dir: str,
         if batch.isEmpty():
             batch.unpersist()
             return
-        versions = sales.user_versions(read_user_changes(spark, users_dir, batch))
-        seqs = batch.select("order_detail_id", "order_seq", "line_seq")
-        enriched = sales.user_enrich_asof(batch.select(*sales.PAIR_COLUMNS), versions)
-        names = tokens.tokenize(batch, "sku_name", dictionary)
+        # an order or line captured again pairs twice; only the newest pair of a line is indexed
+        pairs = best_per_key(batch, table.key, table.prefer)
+        versions = sales.user_versions(read_user_changes(spark, users_dir, pairs))
+        seqs = pairs.select("order_detail_id", "order_seq", "line_seq")
+        enriched = sales.user_enrich_asof(pairs.select(*sales.PAIR_COLUMNS), versions)
+        names = tokens.tokenize(pairs, "sku_name", dictionary)
         rows = sales.sale_detail(enriched, names).join(seqs, "order_detail_id")
         table.upsert(rows, batch_id)
         batch.unpersist()
