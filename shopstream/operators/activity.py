@@ -113,3 +113,24 @@ def late_posts(posts: DataFrame, threshold_ms: int = 600_000,
     return (marked.withColumn("lateness_ms", lateness)
             .where(F.col("lateness_ms") > F.lit(threshold_ms))
             .select("post_id", "received_at", "high_water", "lateness_ms"))
+
+
+def device_retention(startups: DataFrame, days_later: tuple[int, ...] = (1, 7, 14)) -> DataFrame:
+    """Per first day of devices: how many launch again exactly so many days later, and their share.
+
+    Both are null where the later day lies after the last launch day of the input.
+    """
+    launches = startups.select("mid", "log_date").distinct()
+    first = launches.groupBy("mid").agg(F.min("log_date").alias("cohort_date"))
+    later = F.datediff("log_date", "cohort_date")
+    returned = (launches.join(first, "mid").where(later.isin(*days_later))
+                .groupBy("cohort_date", later.alias("days_later")).agg(F.count("*").alias("returned")))
+    sizes = first.groupBy("cohort_date").agg(F.count("*").alias("new_devices"))
+    last = launches.agg(F.max("log_date").alias("last_date"))  # a single row
+    grid = sizes.join(last, F.col("cohort_date") <= F.col("last_date")).select(
+        "*", F.explode(F.array(*map(F.lit, days_later))).alias("days_later"))
+    known = F.date_add("cohort_date", F.col("days_later")) <= F.col("last_date")
+    count = F.when(known, F.coalesce("returned", F.lit(0).cast("long")))
+    return grid.join(returned, ["cohort_date", "days_later"], "left").select(
+        "cohort_date", "days_later", "new_devices", count.alias("returned"),
+        (count / F.col("new_devices")).alias("share"))

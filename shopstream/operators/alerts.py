@@ -130,3 +130,10 @@ def alert_top_items(throttled: DataFrame, k: int = 10) -> DataFrame:
     top = counts.orderBy(F.col("alerts").desc(), F.col("item_id").asc()).limit(k)
     w = Window.orderBy(F.col("alerts").desc(), F.col("item_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "item_id", "alerts")
+
+
+def coupon_alert_accounts(throttled: DataFrame) -> DataFrame:
+    """Accounts found in alerts, with the alerting devices and alerts of each."""
+    return (throttled.select("mid", F.explode(F.array_distinct("uids")).alias("uid"))
+            .groupBy("uid", "mid").agg(F.count("*").alias("n"))
+            .groupBy("uid").agg(F.count("*").alias("devices"), F.sum("n").alias("alerts")))

@@ -60,6 +60,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) with component the smallest node label reachable from node."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.select("a", "b").distinct().checkpoint()
     e = _orient(edges).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(e):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.operators.activity import hours_of_day
@@ -116,11 +116,15 @@ def order_amount_forecast(by_hour_amount: DataFrame, history_days: int = 7) -> D
     For every date D with orders the forecast is for D + 1. Each hour averages
     the amounts of that hour over the ``history_days`` calendar days ending at
     D, an absent hour or day counting as 0, so a quiet hour pulls the forecast
-    down instead of vanishing. ``days_observed`` says how many of those days
-    had any order at all; early dates rest on fewer days of history.
+    down instead of vanishing. Days before the first date with orders don't
+    count, so early dates rest on fewer days of history. ``days_observed`` says
+    how many of the days had any order at all.
     """
     per_day = by_hour_amount.groupBy("create_date").agg(F.lit(1).alias("_seen"))
-    dates = per_day.select(F.col("create_date").alias("base_date"))
+    # one row per calendar day, so a single window is small
+    days = F.datediff("create_date", F.min("create_date").over(Window.partitionBy(F.lit(1)))) + 1
+    dates = per_day.select(F.col("create_date").alias("base_date"),
+                           F.least(days, F.lit(history_days)).alias("days"))
     spread = (by_hour_amount.where(F.col("amount").isNotNull())
               .select("create_hour", F.col("amount").cast("double").alias("amount"),
                       F.explode(F.sequence(F.col("create_date"),
@@ -131,12 +135,12 @@ def order_amount_forecast(by_hour_amount: DataFrame, history_days: int = 7) -> D
                                                 F.date_add("create_date", history_days - 1)))
                            .alias("base_date"))
             .groupBy("base_date").agg(F.count(F.lit(1)).alias("days_observed")))
-    grid = dates.select("base_date", F.explode(hours_of_day()).alias("hour"))
+    grid = dates.select("base_date", "days", F.explode(hours_of_day()).alias("hour"))
     return (grid.join(sums, (grid["base_date"] == sums["base_date"])
                       & (grid["hour"] == sums["create_hour"]), "left")
             .drop(sums["base_date"])
             .join(seen, "base_date", "left")
             .select(F.date_add("base_date", 1).alias("forecast_date"), "hour",
-                    (F.coalesce("total", F.lit(0.0)) / F.lit(float(history_days)))
+                    (F.coalesce("total", F.lit(0.0)) / F.col("days"))
                     .alias("forecast_amount"),
                     F.col("days_observed").cast("int").alias("days_observed")))

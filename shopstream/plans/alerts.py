@@ -33,6 +33,11 @@ def alert_throttle(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.alert_throttle(coupon_alerts_sliding(spark, base_dir))
 
 
+def coupon_alert_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts behind coupon-abuse alerts, to block reseller accounts."""
+    return alerts.coupon_alert_accounts(alert_throttle(spark, base_dir))
+
+
 def alert_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten items in most throttled alerts."""
     return alerts.alert_top_items(alert_throttle(spark, base_dir))

@@ -142,3 +142,9 @@ def daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_amount_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-day hourly order amount from the trailing week's hourly amounts."""
     return reports.order_amount_forecast(order_amount_by_hour(spark, base_dir))
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each day's new devices that launch the app again 1, 7 and 14 days later."""
+    later = logs.parse_startups(tables.later_launches(use_utc(spark), base_dir))
+    return activity.device_retention(_startups(spark, base_dir).unionByName(later))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import cdc, sales, tokens
-from shopstream.session import use_utc
+from shopstream.session import fresh_output_dir, use_utc
 from shopstream.sources import tables
 
 
@@ -85,5 +85,17 @@ def sale_detail_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sale_detail_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sale-detail index rebuilt with no arrival bound."""
-    return _sale_detail(spark, base_dir, bounded=False)
+    """Rebuild the sale-detail index with no arrival bound, and return what was written.
+
+    The index lies in a new folder under the shared folder; see ``rebuild_index`` to
+    repair one in place.
+    """
+    rows = _sale_detail(spark, base_dir, bounded=False)
+    return rebuild_index(rows, fresh_output_dir(spark, "sale_detail_backfill"))
+
+
+def rebuild_index(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite the ``dt`` partitions that ``rows`` touch as a whole, and read the index back."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt").parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -129,7 +129,8 @@ def forecast(hourly, history_days=7):
         for h in range(24):
             hour = f"{h:02d}"
             total = sum((hourly.get((w, hour)) or 0.0) for w in window)
-            out[(d + dt.timedelta(days=1), hour)] = (total / history_days, observed)
+            days = min(history_days, (d - dates[0]).days + 1)
+            out[(d + dt.timedelta(days=1), hour)] = (total / days, observed)
     return out
 
 
