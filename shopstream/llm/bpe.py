@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 # Fragments in each of the two generations that a Python worker remembers.
-FRAGMENTS_KEPT = 400_000
+FRAGMENTS_KEPT = 150_000
 # Texts encoded at a time within an Arrow batch.
 TEXTS_AT_A_TIME = 500
 # Words whose letters no normaliser changes but for case.
