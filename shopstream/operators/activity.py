@@ -134,3 +134,30 @@ def device_retention(startups: DataFrame, days_later: tuple[int, ...] = (1, 7, 1
     return grid.join(returned, ["cohort_date", "days_later"], "left").select(
         "cohort_date", "days_later", "new_devices", count.alias("returned"),
         (count / F.col("new_devices")).alias("share"))
+
+
+def visit_panes(visits: DataFrame, idle_ms: int = 1_800_000) -> DataFrame:
+    """Posts folded to one row per device, account and pane of ``idle_ms``.
+
+    Two posts of one pane are less than ``idle_ms`` apart, so a pane never holds a
+    session break, and a device that sends a tenth of all posts keeps few rows.
+    """
+    pane = F.floor(F.col("ts") / F.lit(idle_ms)).alias("pane")
+    return visits.groupBy("mid", pane, "uid").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count_if("is_launch").alias("launches"), F.count_if(~F.col("is_launch")).alias("actions"))
+
+
+def device_sessions(panes: DataFrame, idle_ms: int = 1_800_000) -> DataFrame:
+    """App sessions per device from ``visit_panes``: a pause of more than ``idle_ms`` ends one."""
+    spans = panes.groupBy("mid", "pane").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    in_order = Window.partitionBy("mid").orderBy("pane")
+    pause = F.col("first_ts") - F.lag("last_ts").over(in_order)
+    marked = spans.withColumn("opens", F.when(pause.isNull() | (pause > idle_ms), F.col("first_ts")))
+    session = F.last("opens", ignorenulls=True).over(in_order).alias("session")
+    found = (panes.join(marked.select("mid", "pane", session), ["mid", "pane"]).groupBy("mid", "session")
+             .agg(F.max("last_ts").alias("last_ts"), F.sum("launches").alias("launches"),
+                  F.sum("actions").alias("actions"), F.count_distinct("uid").alias("accounts")))
+    return found.select("mid", F.timestamp_millis("session").alias("session_start"),
+                        F.timestamp_millis("last_ts").alias("session_end"),
+                        (F.col("last_ts") - F.col("session")).alias("duration_ms"), "launches", "actions", "accounts")

@@ -202,3 +202,30 @@ def cdc_route_counts(entries: DataFrame) -> DataFrame:
             .withColumn("route", F.coalesce(F.col("route"), F.lit("dropped")))
             .select("arrival_date", "entry_type", "table_name", "op", "route",
                     "entries", "images"))
+
+
+def order_lifecycle(entries: DataFrame) -> DataFrame:
+    """Current state of every order, with when it was first paid, shipped and cancelled.
+
+    Takes inserts and updates; an order whose insert was never captured counts too.
+    Redelivered entries change no minimum or latest image, so nothing is deduplicated.
+    """
+    changes = entries.where((F.col("entry_type") == "ROWDATA") & (F.col("table_name") == "order_info")
+                            & F.col("op").isin("INSERT", "UPDATE"))
+    images = images_of(changes.withColumn("topic", F.lit("order")))
+    f = F.col("fields")
+    rows = images.where(~_blank(f["id"])).select(
+        f["id"].alias("order_id"), F.struct("seq", "image_no").alias("version"),
+        F.struct(f["user_id"].alias("user_id"), f["order_status"].alias("status"),
+                 C.plain_money(f["total_amount"]).alias("total_amount"),
+                 C.strict_wall_time(f["create_time"]).alias("created_at")).alias("state"),
+        C.strict_wall_time(f["operate_time"]).alias("changed_at"))
+
+    def first(status: str) -> Column:
+        return F.min(F.when(F.col("state.status") == status, F.col("changed_at")))
+
+    orders = rows.groupBy("order_id").agg(
+        F.max_by("state", "version").alias("state"), first("1002").alias("paid_at"),
+        first("1004").alias("shipped_at"), first("1003").alias("cancelled_at"))
+    return orders.select("order_id", "state.*", "paid_at", "shipped_at", "cancelled_at").withColumn(
+        "seconds_to_pay", F.unix_timestamp("paid_at") - F.unix_timestamp("created_at"))

@@ -137,6 +137,13 @@ def startups_of(decoded: DataFrame) -> DataFrame:
     return _with_time(d).select(*STARTUP_COLUMNS)
 
 
+def parse_visits(posts: DataFrame) -> DataFrame:
+    """(mid, uid, ts, is_launch) of every usable post, startups and actions alike."""
+    d = decode_posts(posts).where(F.col("reason").isNull())
+    return d.select("mid", _uid(F.col("doc")).alias("uid"), C.epoch_ms(F.col("received_at")).alias("ts"),
+                    F.col("log_type").eqNullSafe(F.lit("startup")).alias("is_launch"))
+
+
 def parse_events(posts: DataFrame) -> DataFrame:
     """Typed action records: every usable post whose type is not exactly "startup"."""
     return events_of(decode_posts(posts))

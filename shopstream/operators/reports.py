@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators import activity, revenue
 from shopstream.operators.activity import hours_of_day
 
+
 def realtime_totals(dau: DataFrame, new: DataFrame, amounts: DataFrame) -> DataFrame:
     """Three tiles per date that has a startup or an order: dau, new_mid, order_amount."""
     days = (dau.select(F.col("log_date").alias("report_date"))
@@ -144,3 +148,26 @@ def order_amount_forecast(by_hour_amount: DataFrame, history_days: int = 7) -> D
                     (F.coalesce("total", F.lit(0.0)) / F.col("days"))
                     .alias("forecast_amount"),
                     F.col("days_observed").cast("int").alias("days_observed")))
+
+
+def dashboard_refresh(day: dt.date, visits: DataFrame, first_days: DataFrame, orders: DataFrame) -> DataFrame:
+    """The tiles of ``day`` with their hourly values beside those of the day before.
+
+    ``visits`` and ``orders`` need only hold these two days. New devices have no
+    hourly series, so their maps are null.
+    """
+    dau = visits.groupBy("log_date").agg(F.count("*").alias("dau"))
+    new = first_days.groupBy(F.col("first_date").alias("log_date")).agg(F.count("*").alias("new_devices"))
+    tiles = realtime_totals(dau, new, revenue.order_amount_total(orders)).where(F.col("report_date") == F.lit(day))
+    rows = hourly_metric_rows(activity.dau_by_hour(visits), revenue.order_amount_by_hour(orders)).where("value is not null")
+
+    def hours_of(date: dt.date) -> Column:
+        entries = F.collect_list(F.when(F.col("date") == F.lit(date), F.struct("hour", "value")))
+        return F.map_from_entries(F.array_sort(entries))
+
+    maps = rows.groupBy(F.col("metric").alias("id")).agg(
+        hours_of(day).alias("today"), hours_of(day - dt.timedelta(days=1)).alias("yesterday"))
+    empty = F.create_map().cast("map<string,double>")
+    hourly = F.col("id") != "new_mid"
+    return tiles.join(maps, "id", "left").select(
+        "report_date", "id", "value", *(F.when(hourly, F.coalesce(c, empty)).alias(c) for c in ("today", "yesterday")))

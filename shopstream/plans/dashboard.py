@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopstream.operators import activity, cdc, logs, reports, revenue
-from shopstream.session import checkpointed, use_utc
-from shopstream.sources import tables
+from shopstream.session import checkpointed, fresh_output_dir, use_utc
+from shopstream.sources import serving, tables
 
 
 def _startups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,3 +151,39 @@ def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each day's new devices that launch the app again 1, 7 and 14 days later."""
     later = logs.parse_startups(tables.later_launches(use_utc(spark), base_dir))
     return activity.device_retention(_startups(spark, base_dir).unionByName(later))
+
+
+def device_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App sessions per device, ended by half an hour without a post."""
+    visits = logs.parse_visits(tables.app_logs(use_utc(spark), base_dir))
+    return activity.device_sessions(checkpointed(activity.visit_panes(visits)))
+
+
+def store_daily_tables(visits: DataFrame, orders: DataFrame, out_dir: str) -> None:
+    """Write the tables that dashboard refreshes read: active devices and orders by day, and first days."""
+    visits.write.partitionBy("log_date").parquet(f"{out_dir}/active_devices")
+    orders.write.partitionBy("create_date").parquet(f"{out_dir}/orders")
+    stored = visits.sparkSession.read.schema(visits.schema).parquet(f"{out_dir}/active_devices")
+    first_days = stored.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    first_days.repartition("first_date").write.partitionBy("first_date").parquet(f"{out_dir}/first_days")
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the dashboard shows for its latest day, answered from tables stored by day."""
+    visits, orders = device_first_visits(spark, base_dir), _orders(spark, base_dir)
+    out = fresh_output_dir(spark, "dashboard")
+    store_daily_tables(visits, orders, out)
+    return refresh_from(spark, out, visits.schema, orders.schema)
+
+
+def refresh_from(spark: SparkSession, out_dir: str, visit_schema: StructType, order_schema: StructType) -> DataFrame:
+    """The refresh for the latest stored day; only its partitions and those of the day before are read."""
+    active = f"{out_dir}/active_devices"
+    day = spark.read.schema(visit_schema).parquet(active).agg(F.max("log_date")).first()[0]
+    last = day or dt.date(1970, 1, 1)
+    before = last - dt.timedelta(days=1)
+    first_days = serving.read_day(spark, f"{out_dir}/first_days", "first_date", last, "mid string, first_date date")
+    found = reports.dashboard_refresh(
+        last, serving.read_days(spark, active, "log_date", before, last, visit_schema), first_days,
+        serving.read_days(spark, f"{out_dir}/orders", "create_date", before, last, order_schema))
+    return found if day else found.limit(0)  # no visits, no current day

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import cdc, sales, tokens
-from shopstream.session import fresh_output_dir, use_utc
+from shopstream.operators import cdc, logs, products, sales, tokens
+from shopstream.session import checkpointed, fresh_output_dir, use_utc
 from shopstream.sources import tables
 
 
@@ -99,3 +99,19 @@ def rebuild_index(rows: DataFrame, path: str) -> DataFrame:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of every order, with when it was paid, shipped or cancelled."""
+    return cdc.order_lifecycle(tables.binlog_entries(use_utc(spark), base_dir))
+
+
+def product_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that viewed, carted and ordered each product."""
+    events = logs.parse_events(tables.app_logs(use_utc(spark), base_dir))
+    return products.product_funnel(events, order_line_join(spark, base_dir))
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought in the same order, with how much more often than chance."""
+    return products.bought_together(checkpointed(products.baskets(_lines(spark, base_dir))))

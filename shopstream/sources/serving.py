@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 
 def read_day(spark: SparkSession, table_dir: str, day_column: str, day: dt.date | str,
-             schema: T.StructType | None = None) -> DataFrame:
+             schema: T.StructType | str | None = None) -> DataFrame:
     """One day of a day-partitioned serving table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     value = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)

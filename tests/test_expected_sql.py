@@ -27,7 +27,8 @@ def test_matches_expected_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["parse_startups", "parse_events", "log_rejects",
                                   "parse_orders", "parse_order_lines", "parse_users",
                                   "cdc_rejects", "cdc_route_counts", "user_enrich_asof",
-                                  "device_first_visits"])
+                                  "device_first_visits", "device_sessions", "order_lifecycle",
+                                  "product_funnel", "bought_together"])
 def test_matches_expected_sql_on_dirty_data(spark, data_root, name):
     base = f"{data_root}/odd"
     missing, missing_rows, extra, extra_rows, _ = diff(
