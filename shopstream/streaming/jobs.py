@@ -126,7 +126,10 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
         write_batch_output(logs.rejects_of(decoded), f"{out_dir}/quarantine", batch_id)
         startups = logs.startups_of(decoded).persist()
         firsts = activity.device_first_visits(startups).persist()
-        seen = table.read(batch.sparkSession, firsts.schema)
+        seen = table.rows(batch.sparkSession, firsts.schema)
+        if seen is not None:
+            days = [r[0] for r in firsts.select("log_date").distinct().collect()]
+            seen = seen.where(F.col("log_date").isin(*days))
         new = firsts if seen is None else activity.unseen_devices(firsts, seen)
         counts = (startups.groupBy("log_date").agg(F.count(F.lit(1)).alias("launches"),
                                                    F.count_distinct("mid").alias("devices"))

@@ -1,18 +1,15 @@
-"""Idempotent parquet sinks for ``foreachBatch``.
-
-Parquet has no MERGE, so an upsert rewrites the partitions a micro-batch
-touches. To survive a crash at any point the merged partitions are first
-staged under the batch id, then published with a dynamic partition overwrite,
-and only then is the batch marked done. A replayed batch finds its marker and
-does nothing, or finds its complete staging and publishes it again; it never
-merges twice. Where a table format with MERGE INTO is available it should
-replace this class, keeping the same key, preference and partitioning.
+"""Replay-safe parquet sinks for ``foreachBatch``.
+
+Parquet has no MERGE, so a keyed table is a log of changes: each micro-batch
+appends its rows, and readers keep the preferred row of each key. What a batch
+writes depends on the batch alone, not on the size of the table. ``compact``
+folds the log into a base now and then. Where a table format with MERGE INTO is
+available it should replace this class, keeping the same key, preference and
+partitioning.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,26 +30,11 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 marker file through the cluster file system."""
+def numbered(spark: SparkSession, path: str) -> list[int]:
+    """The names in a folder that are numbers; none if the folder is missing."""
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    p, fs = _fs(spark, path)
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(name) for name in names if name.isdigit()]
 
 
 def best_per_key(df: DataFrame, key: list[str], prefer: list[Column]) -> DataFrame:
@@ -64,87 +46,64 @@ def best_per_key(df: DataFrame, key: list[str], prefer: list[Column]) -> DataFra
 class KeyedTable:
     """A parquet table partitioned by one column and upserted by key from micro-batches.
 
-    ``prefer`` orders competing rows of a key; the first wins, whether it came
-    from the table or from the batch, so merging is order-independent and a
-    replay cannot change the result. ``relocating`` tells the table that a
-    key's partition value may change, so old rows are looked up by key.
+    ``prefer`` orders competing rows of a key and the first wins, whichever batch
+    brought it, so the order of batches does not matter. ``relocating`` says that a
+    key's partition value may change; otherwise a filter on it reaches the files.
+
+    Under ``path`` lie ``changes`` (rows by partition and batch), ``done`` (a mark per
+    finished batch) and ``base`` (a folder per compaction, named for the last batch in it).
     """
 
     def __init__(self, path: str, key: list[str], prefer: list[Column], partition_by: str,
                  relocating: bool = False):
         self.path = path.rstrip("/")
-        self.data = f"{self.path}/data"
-        self.meta = f"{self.path}/_batches"
-        self.key = key
+        self.key = key if relocating else list(dict.fromkeys([partition_by, *key]))
         self.prefer = prefer
         self.partition_by = partition_by
-        self.relocating = relocating
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        if not path_exists(spark, self.data):
+    def _base(self, spark: SparkSession) -> int | None:
+        """The last batch of the newest complete compaction."""
+        complete = (n for n in sorted(numbered(spark, f"{self.path}/base"), reverse=True)
+                    if path_exists(spark, f"{self.path}/base/{n}/_SUCCESS"))
+        return next(complete, None)
+
+    def rows(self, spark: SparkSession, schema=None, through: int | None = None) -> DataFrame | None:
+        """All competing rows, up to batch ``through`` if given; None before the first batch."""
+        if not path_exists(spark, f"{self.path}/changes"):
             return None
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(self.data)
+        changes, base = reader.parquet(f"{self.path}/changes"), self._base(spark)
+        if through is not None:
+            changes = changes.where(F.col("batch_id") <= through)
+        if base is None:
+            return changes.drop("batch_id")
+        newer = changes.where(F.col("batch_id") > base).drop("batch_id")
+        return newer.unionByName(reader.parquet(f"{self.path}/base/{base}"))
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
+        """The current row of each key; None before the first batch."""
+        rows = self.rows(spark, schema)
+        return None if rows is None else best_per_key(rows, self.key, self.prefer)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = f"{self.meta}/{batch_id}.done"
-        if path_exists(spark, done):
+        """Append the batch's rows; a batch that is already marked done changes nothing."""
+        done = f"{self.path}/done/{batch_id}"
+        if not path_exists(batch.sparkSession, done):
+            write_batch_output(batch, f"{self.path}/changes", batch_id, [self.partition_by])
+            touch(batch.sparkSession, done)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold all finished batches into a new base, which readers then use.
+
+        Safe beside a running job and after a crash: a base counts once it is complete.
+        Changes and bases before it stay until a retention rule of the store removes them.
+        """
+        last = max(numbered(spark, f"{self.path}/done"), default=None)
+        if last is None or last == self._base(spark):
             return
-        staged = f"{self.meta}/{batch_id}.staged"
-        parts = f"{self.meta}/{batch_id}.parts"
-        if not path_exists(spark, f"{staged}/_SUCCESS"):
-            batch = batch.persist()
-            own = self._own_values(batch)
-            touched = self._moved_from(batch, own)
-            write_text(spark, parts, json.dumps([str(v) for v in touched if v not in own]))
-            self._merge(batch, own + touched).write.mode("overwrite").parquet(staged)
-            batch.unpersist()
-        vacated = json.loads(read_text(spark, parts))
-        merged = spark.read.schema(batch.schema).parquet(staged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_by).parquet(self.data))
-        if vacated:
-            self._clear_emptied(spark, batch.schema, merged, vacated)
-        touch(spark, done)
-
-    def _own_values(self, batch: DataFrame) -> list:
-        """Partition values of the batch's rows (a handful of days or buckets)."""
-        return [r[0] for r in batch.select(self.partition_by).distinct().collect()]
-
-    def _moved_from(self, batch: DataFrame, own: list) -> list:
-        """Other partitions that hold an older row of a batch key, for relocating tables."""
-        if not self.relocating:
-            return []
-        current = self.read(batch.sparkSession, batch.schema)
-        if current is None:
-            return []
-        col = F.col(self.partition_by)
-        elsewhere = current.select(*self.key, self.partition_by).where(
-            ~col.isin(*[v for v in own if v is not None]) if any(v is not None for v in own)
-            else F.lit(True))
-        moved = elsewhere.join(batch.select(*self.key).distinct(), self.key, "left_semi")
-        return [r[0] for r in moved.select(self.partition_by).distinct().collect()]
-
-    def _merge(self, batch: DataFrame, touched: list) -> DataFrame:
-        current = self.read(batch.sparkSession, batch.schema)
-        if current is None:
-            return best_per_key(batch, self.key, self.prefer)
-        col = F.col(self.partition_by)
-        cond = col.isin(*[v for v in touched if v is not None])
-        if None in touched:
-            cond = cond | col.isNull()
-        existing = current.where(cond).select(*batch.columns)
-        return best_per_key(existing.unionByName(batch), self.key, self.prefer)
-
-    def _clear_emptied(self, spark: SparkSession, schema, merged: DataFrame, vacated: list) -> None:
-        """Rewrite as empty each vacated partition whose last row moved elsewhere."""
-        kept = {str(r[0]) for r in merged.select(self.partition_by).distinct().collect()}
-        for value in vacated:
-            if value in kept:
-                continue
-            empty = spark.createDataFrame([], schema).drop(self.partition_by)
-            empty.write.mode("overwrite").parquet(f"{self.data}/{self.partition_by}={value}")
+        current = best_per_key(self.rows(spark, through=last), self.key, self.prefer)
+        (current.hint("rebalance", self.partition_by).write.mode("overwrite")
+         .partitionBy(self.partition_by).parquet(f"{self.path}/base/{last}"))
 
 
 def write_batch_output(batch: DataFrame, path: str, batch_id: int,

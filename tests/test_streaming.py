@@ -17,7 +17,7 @@ from shopstream.plans import dashboard, ingest
 from shopstream.plans import sales as sale_plans
 from shopstream.sources import tables
 from shopstream.streaming import jobs
-from shopstream.streaming.sinks import KeyedTable
+from shopstream.streaming.sinks import KeyedTable, write_batch_output
 
 ONCE = {"availableNow": True}
 
@@ -155,17 +155,46 @@ def test_keyed_table_moves_a_key_out_of_its_partition(spark, work):
     assert rows == [("c", 2, 6), ("e", 1, 7)]
 
 
-def test_keyed_table_publishes_a_staged_batch_after_a_crash(spark, work):
-    # Made-up keyed rows; the first attempt stops after staging, before publishing.
+def test_keyed_table_takes_a_batch_again_after_a_crash(spark, work):
+    # Made-up keyed rows; the first attempt stops after writing, before the batch is marked done.
     schema = "k string, v int, d date"
     table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d")
     table.upsert(spark.createDataFrame([("a", 1, dt.date(2024, 3, 1))], schema), 0)
     batch = spark.createDataFrame([("a", 3, dt.date(2024, 3, 1)), ("b", 1, dt.date(2024, 3, 1))], schema)
-    from shopstream.streaming.sinks import write_text
-    write_text(spark, f"{table.meta}/1.parts", "[]")
-    table._merge(batch, [dt.date(2024, 3, 1)]).write.mode("overwrite").parquet(f"{table.meta}/1.staged")
-    before = sorted((r.k, r.v) for r in table.read(spark).collect())
-    assert before == [("a", 1)]
-    # The replayed batch may differ in row order or content; the staged merge is what gets published.
-    table.upsert(spark.createDataFrame([("a", 3, dt.date(2024, 3, 1))], schema), 1)
+    write_batch_output(batch.limit(1), f"{table.path}/changes", 1, ["d"])
+    for _ in range(2):
+        table.upsert(batch, 1)
+        assert sorted((r.k, r.v) for r in table.rows(spark).collect()) == [("a", 1), ("a", 3), ("b", 1)]
     assert sorted((r.k, r.v) for r in table.read(spark).collect()) == [("a", 3), ("b", 1)]
+
+
+@pytest.mark.parametrize("relocating", [False, True])
+def test_keyed_table_reads_the_same_after_compaction(spark, work, relocating):
+    # Made-up keyed rows.
+    schema = "k string, v int, d date"
+    table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d", relocating)
+
+    def rows():
+        return sorted((r.k, r.v, r.d.day) for r in table.read(spark).collect())
+
+    table.compact(spark)  # nothing to fold yet
+    for i in range(3):
+        batch = [("a", i, dt.date(2024, 3, 1)), (f"b{i}", i, dt.date(2024, 3, 2))]
+        table.upsert(spark.createDataFrame(batch, schema), i)
+    before = rows()
+    table.compact(spark)
+    assert rows() == before == [("a", 2, 1), ("b0", 0, 2), ("b1", 1, 2), ("b2", 2, 2)]
+    assert table.rows(spark).count() == 4
+    table.upsert(spark.createDataFrame([("a", 9, dt.date(2024, 3, 1))], schema), 3)
+    os.makedirs(f"{table.path}/base/3")  # a compaction that stopped half-way does not count
+    assert rows() == [("a", 9, 1), *before[1:]]
+    table.compact(spark)
+    assert rows() == [("a", 9, 1), *before[1:]] and table.rows(spark).count() == 4
+
+
+def test_day_filter_reaches_the_files_of_a_keyed_table(spark, work):
+    # Made-up keyed rows.
+    table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d")
+    table.upsert(spark.createDataFrame([("a", 1, dt.date(2024, 3, 1))], "k string, v int, d date"), 0)
+    day = table.read(spark).where(F.col("d") == dt.date(2024, 3, 1))
+    assert "PartitionFilters: [isnotnull(d" in day._jdf.queryExecution().executedPlan().toString()
