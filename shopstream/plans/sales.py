@@ -70,18 +70,24 @@ def sku_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens.sku_tokens(_lines(spark, base_dir), tables.dict_words(spark, base_dir))
 
 
-def _sale_detail(spark: SparkSession, base_dir: str, bounded: bool) -> DataFrame:
+def _sale_detail(spark: SparkSession, base_dir: str, bounded: bool, days: DataFrame | None = None) -> DataFrame:
     o, l_ = _orders(spark, base_dir), _lines(spark, base_dir)
+    if days is not None:
+        o = o.join(days, o["create_date"] == days["day"], "left_semi")
     pairs = (sales.order_line_interval_join(o, l_) if bounded
              else sales.order_line_join(o, l_))
     enriched = sales.user_enrich_asof(pairs, sales.user_versions(_users(spark, base_dir)))
-    names = tokens.sku_tokens(l_, tables.dict_words(spark, base_dir))
+    names = tokens.sku_tokens(l_ if days is None else pairs, tables.dict_words(spark, base_dir))
     return sales.sale_detail(enriched, names)
 
 
-def sale_detail_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sale-detail index rows of the 600 s join, enriched as of arrival, with tokens."""
-    return _sale_detail(spark, base_dir, bounded=True)
+def sale_detail_index(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
+    """Sale-detail index rows of the 600 s join, enriched as of arrival, with tokens.
+
+    With ``days`` (a frame with the column ``day``) orders of other days go before
+    lines are joined, buyers looked up and names tokenized.
+    """
+    return _sale_detail(spark, base_dir, bounded=True, days=days)
 
 
 def sale_detail_backfill(spark: SparkSession, base_dir: str) -> DataFrame:

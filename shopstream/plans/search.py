@@ -17,9 +17,9 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, base_dir: str):
-    """Parsed requests and the sale index (each computed once), matched terms and hits."""
+    """Parsed requests and the index of the asked days (each computed once), matched terms and hits."""
     parsed = checkpointed(_parsed(spark, base_dir))
-    index = checkpointed(sale_detail_index(spark, base_dir))
+    index = checkpointed(sale_detail_index(spark, base_dir, parsed.where("valid").select("day").distinct()))
     matched = search.match_terms(parsed, index)
     return parsed, index, matched, search.keyword_hits(matched)
 
