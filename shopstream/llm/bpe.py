@@ -3,8 +3,8 @@
 A byte pair that occurs inside no token of a vocabulary can never be merged, so
 a text may be cut between the two bytes and its fragments encoded on their own:
 the concatenated ids are those of the whole text. Only pairs whose second byte
-is a blank, line break, comma or full stop are used. There the usual
-pre-tokenizers break as well; between two letters a cut would also move the
+is a blank, line break, comma or full stop are used, and only where the
+pre-tokenizer breaks as well: elsewhere, as in ``},``, a cut would move the
 end-of-word mark that some vocabularies put on a word's last piece.
 
 Fragments repeat a lot (most are words), so each Python worker remembers the
@@ -61,12 +61,18 @@ def forced_cuts(tokenizer_json: str) -> re.Pattern:
     """Matches the empty string wherever a text is certain to be cut.
 
     That is between a visible ASCII character and a blank, line break, comma or
-    full stop, if no token holds the two bytes side by side.
+    full stop, if the pre-tokenizer parts the two and no token holds them side by
+    side.
     """
-    pairs = joined_pairs(tokenizer_json)
+    pairs, pre_tokenizer = joined_pairs(tokenizer_json), Tokenizer.from_str(tokenizer_json).pre_tokenizer
+
+    def parted(two: str) -> bool:
+        return not any(start < 1 < end for _, (start, end) in pre_tokenizer.pre_tokenize_str(two))
+
     cuts = []
     for after in " \n,.":
-        before = "".join(re.escape(chr(b)) for b in range(33, 127) if (b, ord(after)) not in pairs)
+        before = "".join(re.escape(chr(b)) for b in range(33, 127)
+                         if (b, ord(after)) not in pairs and parted(chr(b) + after))
         if before:
             cuts.append(f"(?={re.escape(after)})(?<=[{before}])")
     return re.compile("|".join(cuts) or r"(?!)")

@@ -89,6 +89,17 @@ def test_fragments_encode_as_the_whole_text(spark, name):
     assert bpe.encode(docs.limit(0), written).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_ascii_pair_encodes_as_in_the_whole_text(name):
+    from tokenizers import Tokenizer
+    written = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    whole, encoder = Tokenizer.from_str(written), bpe.FragmentEncoder(written)
+    pairs = [chr(a) + chr(b) for a in range(128) for b in range(128)]
+    texts = ['[{"a": 1}, {"b": $, 2}]', *pairs, *(f"x{p} y" for p in pairs), *(f"1 {p}{p}z" for p in pairs)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<i4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_held_out_texts_get_their_language(spark):
     rng = random.Random(5)
     words = {lang: ["".join(rng.choices(letters, k=5)) for _ in range(300)]
