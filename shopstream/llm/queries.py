@@ -32,7 +32,7 @@ def tokenizer_json(name: str = TOKENIZER) -> str:
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sentences that an earlier document, or place, already has: what to cut from the corpus."""
+    """Passages that an earlier document, or place, already has: what to cut from the corpus."""
     return repeats.repeats(_table(spark, base_dir, "documents"))
 
 

@@ -1,17 +1,23 @@
 """Passages that repeat across a corpus: every occurrence but the first is removed.
 
-Texts are cut into units: sentences, which also end with their line. A unit's
-digest covers its words in lower case, so spacing and case do not tell copies
-apart. Digests are grouped globally; the occurrence with the smallest rank
+Texts are cut into sentences, which also end with their line. A unit is a sentence,
+or the shortest run of neighbouring ones that has ``LEAST_WORDS`` words; such a run
+begins at every sentence and another ends there. So whatever stands around a passage
+of whole sentences, its copies have the same units, and these cover all of it. A
+passage under ``LEAST_WORDS`` words is left alone: short sentences repeat by chance.
+
+A unit's digest covers its words in lower case, so spacing and case do not tell
+copies apart. Digests are grouped globally; the occurrence with the smallest rank
 (document id, then place) stays, the others are reported with their offsets in
-the original text. Units under ``LEAST_WORDS`` words are left alone: short
-sentences repeat by chance.
+the original text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,18 +26,33 @@ from pyspark.sql import functions as F
 from shopstream.session import checkpointed
 
 LEAST_WORDS = 8
-# A unit: up to a mark that ends a sentence and is followed by white space, or up to the line's end.
-UNIT = re.compile(r"[^\s.!?][^\n.!?]*(?:[.!?]+(?!\s)[^\n.!?]*)*[.!?]*")
+# A sentence: up to a mark that ends it and is followed by white space, up to a full-width mark, or up to the line's end.
+SENTENCE = re.compile(r"[^\s.!?\u3002\uff01\uff1f][^\n.!?\u3002\uff01\uff1f]*"
+                      r"(?:[.!?]+(?!\s)[^\n.!?\u3002\uff01\uff1f]*)*[.!?\u3002\uff01\uff1f]*")
+# Scripts without blanks between words: Han and kana with about two characters a word; Thai, Lao, Burmese and Khmer with four.
+DENSE, LOOSE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff", "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+UNSPACED = re.compile(f"[{DENSE}{LOOSE}]")
+WORD = re.compile(f"[{DENSE}]{{1,2}}|[{LOOSE}]{{1,4}}|[^\\s{DENSE}{LOOSE}]+")
 
 
 def units(text: str | None) -> list[tuple[int, int, int]]:
-    """(start, end, digest) of each unit that is long enough; the digest is a signed 64-bit number."""
+    """(start, end, digest) of each unit; the digest is a signed 64-bit number.
+
+    Units overlap where sentences are short. In order of their starts and ends, no
+    end comes before an earlier one.
+    """
+    text = text or ""
+    sentences = [s.span() for s in SENTENCE.finditer(text)]
+    split = WORD.findall if not text.isascii() and UNSPACED.search(text) else str.split
+    words = [0, *accumulate(len(split(text[start:end])) for start, end in sentences)]
+    runs = {(i, bisect_left(words, n + LEAST_WORDS)) for i, n in enumerate(words)}
+    runs |= {(bisect_right(words, n - LEAST_WORDS) - 1, i) for i, n in enumerate(words)}
     found = []
-    for unit in UNIT.finditer(text or ""):
-        words = unit[0].split()
-        if len(words) >= LEAST_WORDS:
-            digest = blake2b(" ".join(words).lower().encode("utf-8", "surrogatepass"), digest_size=8).digest()
-            found.append((unit.start(), unit.end(), int.from_bytes(digest, "little", signed=True)))
+    for first, after in sorted(runs):
+        if first >= 0 and after < len(words):
+            start, end = sentences[first][0], sentences[after - 1][1]
+            plain = " ".join(text[start:end].split()).lower().encode("utf-8", "surrogatepass")
+            found.append((start, end, int.from_bytes(blake2b(plain, digest_size=8).digest(), "little", signed=True)))
     return found
 
 
@@ -55,9 +76,10 @@ def occurrences(docs: DataFrame) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, first_doc_id, first_start): units that occur earlier in the corpus.
 
-    ``start`` and ``end`` count characters of the document's text as it is. Null
-    and empty texts have no units. Rows that repeat a doc_id count as one document
-    where their units stand at the same place.
+    ``start`` and ``end`` count characters of the document's text as it is; the
+    spans of short sentences overlap. A unit that overlaps its own first occurrence
+    is no repeat. Null and empty texts have no units. Rows that repeat a doc_id count
+    as one document where their units stand at the same place.
 
     The first occurrence is an aggregate that Spark combines before the shuffle, so
     a line in a third of all documents costs each task one row. Only digests that
@@ -65,10 +87,10 @@ def repeats(docs: DataFrame) -> DataFrame:
     execution splits where a digest is frequent.
     """
     found = checkpointed(occurrences(docs))
-    first = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    first = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"),
-                                    F.col("first.start").alias("first_start")))
-    return (found.join(first, "digest").where("doc_id != first_doc_id or start != first_start")
+                                    F.col("first.start").alias("first_start"), F.col("first.end").alias("first_end")))
+    return (found.join(first, "digest").where("doc_id != first_doc_id or start >= first_end")
             .select("doc_id", "start", "end", "first_doc_id", "first_start"))
 
 

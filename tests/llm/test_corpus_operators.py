@@ -32,6 +32,24 @@ def test_repeats_keep_the_first_occurrence(spark):
     assert repeats.repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_short_sentences_are_found_whole(spark):
+    rng = random.Random(8)
+    passages = [[sentence(rng, rng.choice([1, 2, 3, 5, 9])) for _ in range(12)] for _ in range(20)]
+    passages += [["天地玄黄宇宙洪荒日月盈昃辰宿列张。", "寒来暑往！"], ["กขคงจฉชซ" * 5]]
+    rows = [(i, "\n".join(p)) for i, p in enumerate(passages)]
+    rows += [(100 + i, f"{sentence(rng, 3)} {' '.join(p)}\n{sentence(rng, 2)}") for i, p in enumerate(passages)]
+    rows += [(200, "Ha ha. " * 7), (201, "Ho ho. " * 9)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], DOCS)
+    clean = {r.doc_id: r.text for r in repeats.without_repeats(docs).collect()}
+    for i, text in rows:
+        if 100 <= i < 200:
+            first, last = text.index(passages[i - 100][0]), text.rindex("\n")
+            assert clean[i].split() == (text[:first] + text[last:]).split()
+        elif i < 201:
+            assert clean[i] == text
+    assert clean[201].split() == ["Ho", "ho."] * 4
+
+
 def edits(pattern, text):
     row = list(range(len(pattern) + 1))
     best = row[-1]
