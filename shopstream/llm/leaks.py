@@ -3,7 +3,8 @@
 An item of n characters may differ in n // ``CHARS_PER_EDIT`` places. Cut into one
 piece more than that, at least one piece must occur unchanged in any such copy
 (pigeonhole), so one Aho-Corasick pass over a text finds every place worth a look.
-There Myers' bit-parallel algorithm gives the edit distance.
+There Myers' bit-parallel algorithm gives the edit distance. Items too short for
+any edit must stand between word boundaries, since they also occur inside words.
 
 Test items are a stated query set. They are searched in blocks of bounded size,
 each in one pass over all documents, so a benchmark of any size works.
@@ -19,11 +20,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopstream.llm import bloom
+from shopstream.llm.repeats import UNSPACED
 from shopstream.session import checkpointed
 
 CHARS_PER_EDIT = 16
-# Shorter items are common phrases that say nothing about a leak.
-LEAST_CHARS = 32
 # Characters of test items that one pass over the documents searches for.
 BLOCK_CHARS = 4_000_000
 
@@ -59,6 +59,12 @@ def closest(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def parts_word(text: str, at: int) -> bool:
+    """Whether a word goes on across the offset; scripts without blanks may be parted anywhere."""
+    around = text[max(at - 1, 0):at + 1]
+    return 0 < at < len(text) and around.isalnum() and not UNSPACED.search(around)
+
+
 class Items:
     """A block of test items and the automaton of their pieces."""
 
@@ -91,6 +97,8 @@ class Items:
                 edits, end = closest(item, text[low:high])
                 if edits <= budget:
                     length = closest(item[::-1], text[max(low, low + end - len(item) - budget):low + end][::-1])[1]
+                    if not budget and (parts_word(text, low + end - length) or parts_word(text, low + end)):
+                        continue
                     yield item_id, low + end - length, low + end, edits
                     done = low + end
 
@@ -103,7 +111,7 @@ def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     row: Row
     for row in rows.orderBy("item_id", "text").toLocalIterator():
         item = plain(row.text).strip()
-        if len(item) < LEAST_CHARS:
+        if not item:
             continue
         block.append((row.item_id, item))
         size += len(item)
@@ -118,9 +126,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for each copy of a test item in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Offsets count the
-    characters of the document's own text. Null and empty texts hold nothing; items
-    under ``LEAST_CHARS`` characters are not searched for; of items with one text
-    the smallest item_id is given. A repeated document is reported each time.
+    characters of the document's own text. Null and empty texts hold nothing; of
+    items with one text the smallest item_id is given. A repeated document is reported each time.
     """
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, start int, end int, edits int"

@@ -90,6 +90,14 @@ def test_leaks_within_the_edit_budget_are_found(spark):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_test_items_are_found_at_word_boundaries(spark):
+    benchmark = spark.createDataFrame([(1, "Who is Ada?"), (2, "art"), (3, "What is the capital of Peru?"), (4, "何年")],
+                                      "item_id long, text string")
+    rows = [(1, "Q: who is Ada? A"), (2, "start party"), (3, "Art, and more"), (4, "what is the capitol of Peru?"), (5, "今は何年ですか")]
+    found = leaks.find_leaks(spark.createDataFrame([(*r, "x") for r in rows], DOCS), benchmark).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 3, 14, 0), (3, 2, 0, 3, 0), (4, 3, 0, 28, 1), (5, 4, 2, 4, 0)}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_fragments_encode_as_the_whole_text(spark, name):
     from tokenizers import Tokenizer
