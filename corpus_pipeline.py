@@ -19,8 +19,11 @@ LEAST_LANGUAGE_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
-    found = language.predict(docs, language.train(docs))
+    """Drop documents without text in any language; if none has a label to learn from, those without a letter."""
+    profiles = language.train(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, profiles)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shopstream.llm import bpe, language, leaks, neighbours, quality, repeats
 
 DOCS = "doc_id long, text string, score string"
@@ -139,6 +140,12 @@ def test_held_out_texts_get_their_language(spark):
     assert {r.lang_pred for r in language.predict(table, language.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "12 34", None), (3, None, None), (4, "été", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_held_out_texts_get_their_quality(spark):
     rng = random.Random(6)
     rows = []
