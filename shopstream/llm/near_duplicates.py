@@ -149,16 +149,15 @@ def plausible(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "sig_a", "sig_b").mapInArrow(run, "a long, b long")
 
 
-def shingle_sets(docs: DataFrame, ids: DataFrame, words_each: int, short: bool = False) -> DataFrame:
-    """(id, members) of the documents in ``ids``: the sorted shingle hashes as bytes, with 32 bits each if ``short``.
+def shingle_sets(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
+    """(id, members) of the documents in ``ids``: the sorted shingle hashes as bytes.
 
     A Bloom filter of the ids keeps the other documents' texts from being shingled
     and shuffled; the join that follows removes the few it lets through.
     """
     def run(batches):
         for batch in batches:
-            found = (shingles(text.as_py(), words_each) for text in batch.column("text"))
-            members = [(x >> np.uint64(32)).astype(np.uint32).tobytes() if short else x.tobytes() for x in found]
+            members = [shingles(text.as_py(), words_each).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(members, pa.binary())],
                                              names=["id", "members"])
 
@@ -193,8 +192,8 @@ def _groups(found: DataFrame) -> DataFrame:
 def across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between different groups of a bucket, one for each two groups and block.
 
-    ``members`` has bucket, band, id, grp and signature, ``sets`` the short shingle
-    hashes of each id. Members outside a bucket's largest group meet all members, in
+    ``members`` has bucket, band, id, grp and signature, ``sets`` the shingle hashes
+    of each id. Pairs are confirmed on these before they join two groups. Members outside a bucket's largest group meet all members, in
     blocks of about ``BLOCK`` on either side, so no task holds a whole bucket.
     """
     sizes = members.groupBy("bucket", "grp").agg(F.count("*").alias("n"))
@@ -236,7 +235,7 @@ def _block_links(block: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     """
     few, ids, groups = (block.column(c).to_numpy() for c in ("few", "id", "grp"))
     signatures, groups, band = _signatures(block.column("signature")), groups.copy(), block.column("band")[0].as_py()
-    sets = [np.frombuffer(x, np.uint32) for x in block.column("members").to_pylist()]
+    sets = [np.frombuffer(x, np.uint64) for x in block.column("members").to_pylist()]
     sizes, others, found = np.array([len(x) for x in sets]), np.flatnonzero(~few), []
     for x in np.flatnonzero(few):
         near = others[groups[others] != groups[x]]
@@ -261,10 +260,6 @@ def links(classes: DataFrame, docs: DataFrame, words_each: int, percent: int) ->
 
     ``classes`` holds (id, signature) of one document for each distinct set.
     """
-    def confirm(survivors: DataFrame) -> DataFrame:
-        ids = survivors.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        return checkpointed(confirmed(survivors, shingle_sets(docs, ids, words_each), percent))
-
     signatures = classes.select("id", "signature")
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                         lambda i: F.xxhash64(i, F.substring("signature", i * 4 * ROWS + 1, F.lit(4 * ROWS))))
@@ -275,15 +270,17 @@ def links(classes: DataFrame, docs: DataFrame, words_each: int, percent: int) ->
     pairs = members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     compared = (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("sig_a")), "a")
                 .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("sig_b")), "b"))
-    found = confirm(checkpointed(plausible(compared, percent)))
+    survivors = checkpointed(plausible(compared, percent))
+    ids = survivors.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    found = checkpointed(confirmed(survivors, shingle_sets(docs, ids, words_each), percent))
     groups = connected_components(found).select(F.col("node").alias("id"), F.col("component").alias("grp"))
     grouped = members.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
     # all were compared with the first member, so a bucket is done if the others are in one group
     undecided = (grouped.where("id > first").groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
                  .where("low < high").select("bucket"))
     waiting = checkpointed(grouped.join(undecided, "bucket", "left_semi").drop("first").join(signatures, "id"))
-    sets = shingle_sets(docs, waiting.select("id").distinct(), words_each, short=True)
-    return found.unionByName(confirm(checkpointed(across_groups(waiting, sets, percent))))
+    sets = shingle_sets(docs, waiting.select("id").distinct(), words_each)
+    return found.unionByName(checkpointed(across_groups(waiting, sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:

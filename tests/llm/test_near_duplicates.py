@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from shopstream.llm.near_duplicates import near_duplicates
+from shopstream.llm.near_duplicates import across_groups, near_duplicates, shingle_sets, shingles, signature
 
 SCHEMA = "doc_id long, text string, id string"
 
@@ -66,3 +66,21 @@ def test_groups_equal_brute_force(spark, seed, words_each):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_hash_collision_hides_no_link_between_groups(spark):
+    seen, common = {}, "red blue green black white grey pink"
+    for i in range(1_000_000):
+        half = int(shingles(f"w{i}", 1)[0]) >> 32
+        if half in seen:
+            break
+        seen[half] = f"w{i}"
+    texts = {1: f"{common} {seen[half]}", 2: f"{common} w{i}", 3: common}  # 1 and 2 only seem equal by half their hashes
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    signatures = {i: signature(shingles(t, 1)) for i, t in texts.items()}
+    band = int((signatures[1] == signatures[3]).reshape(-1, 4).all(axis=1).argmax())
+    assert band == 0
+    members = spark.createDataFrame([(7, band, i, min(i, 2), bytearray(s.tobytes())) for i, s in signatures.items()],
+                                    "bucket long, band int, id long, grp long, signature binary")
+    sets = shingle_sets(docs, members.select("id"), 1)
+    assert [tuple(r) for r in across_groups(members, sets, 80).collect()] == [(1, 3)]
