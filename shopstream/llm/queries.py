@@ -12,9 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import bpe, language, leaks, near_duplicates, neighbours, quality, repeats, secrets
+from shopstream.llm import alignment, bpe, language, leaks, near_duplicates, neighbours, quality, repeats, secrets, suffixes
 
 TOKENIZER = "word_bpe_49k.json"
+# The tokenizers whose tokens are matched: a byte-level BPE and a piece model.
+MATCHED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,3 +78,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs, and the one of each to keep."""
     return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), words_each=2, percent=80)
+
+
+def earlier_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document when every string of 50 bytes that an earlier one has is cut out."""
+    return suffixes.removal_digests(_table(spark, base_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common its links are."""
+    byte_level, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in MATCHED)
+    with open(pieces, "rb") as f:
+        found = alignment.align(_table(spark, base_dir, "documents"), bpe.read_tokenizer(byte_level), f.read(), with_groups=False)
+    return found.drop("groups")
