@@ -36,7 +36,7 @@ ANCHOR = 16
 # Windows whose anchors are found at a time, and windows in one piece at most.
 SLICE, PIECE = 1 << 20, 64
 # Documents sampled for frequent anchors, how many of them must have one, and how many anchors count at most.
-SAMPLE, FREQUENT, FREQUENT_KEPT = 4096, 16, 100_000
+SAMPLE, FREQUENT, FREQUENT_KEPT = 4096, 64, 100_000
 # Bytes of text whose suffixes are sorted at a time, if no single bucket has more.
 BUCKET_BYTES = 1 << 20
 # Perfect difference covers by period: any two positions reach the cover after the same number of steps.
@@ -65,7 +65,7 @@ def anchors(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
             h, size = np.minimum(h[:-size], h[size:]), 2 * size
         h = np.minimum(h[:windows], h[reach - size:][:windows])
         first = np.append(0, np.flatnonzero(h[1:] != h[:-1]) + 1)
-        found.append((h[first].view(np.int64), first + at, np.append(first[1:], windows) + at))
+        found.append(((h[first] >> np.uint64(16)).astype(np.int64), first + at, np.append(first[1:], windows) + at))
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 3
 
 
@@ -121,23 +121,24 @@ def pieces(docs: DataFrame, least: int, frequent: np.ndarray) -> DataFrame:
 
 
 def _pieces(docs: pa.RecordBatch, least: int, frequent: np.ndarray) -> pa.RecordBatch:
-    tags, texts, keys, numbers, found = [], [], [], {}, []
-    for row, (doc_id, text, own) in enumerate(zip(*map(docs.column, ("doc_id", "text", "keys")))):
-        data = _encoded(text.as_py()) if doc_id.is_valid else b""
-        tags.append(crc32(data))
-        key, first, after = anchors(data, least)
-        often = np.isin(key, frequent)
-        shared = often if own.as_py() is None else often | np.isin(key, own.values.to_numpy())
-        for k, begin, end, one_by_one in zip(*(x[shared].tolist() for x in (key, first, after, often))):
-            step = 1 if one_by_one else PIECE
-            for start in range(begin, end, step):
-                stop = min(start + step, end) + least - 1
-                piece = data[start:stop]
-                number = numbers.setdefault(piece, len(texts))
-                if number == len(texts):
-                    texts.append(piece)
-                    keys.append(xxhash.xxh3_64_intdigest(piece) - (1 << 63) if one_by_one else k)
-                found.append((row, start, stop, number))
+    data = [_encoded(text.as_py()) if doc_id.is_valid else b"" for doc_id, text in zip(docs.column("doc_id"), docs.column("text"))]
+    runs = [anchors(x, least) for x in data]
+    key, first, after = (np.concatenate([np.empty(0, np.int64), *x]) for x in ([r[i] for r in runs] for i in range(3)))
+    row = np.repeat(np.arange(len(data)), [len(r[0]) for r in runs])
+    often = np.isin(key, frequent)
+    # what other documents have is in the list of every document that has it
+    shared = often | np.isin(key, docs.column("keys").flatten().to_numpy())
+    texts, keys, numbers, found = [], [], {}, []
+    for row, k, begin, end, one_by_one in zip(*(x[shared].tolist() for x in (row, key, first, after, often))):
+        step = 1 if one_by_one else PIECE
+        for start in range(begin, end, step):
+            stop = min(start + step, end) + least - 1
+            piece = data[row][start:stop]
+            number = numbers.setdefault(piece, len(texts))
+            if number == len(texts):
+                texts.append(piece)
+                keys.append(xxhash.xxh3_64_intdigest(piece) - (1 << 63) if one_by_one else k)
+            found.append((row, start, stop, number))
     row, start, stop, number = np.array(found, np.int64).reshape(-1, 4).T
     ids = docs.column("doc_id").fill_null(0).to_numpy()
     smallest = np.full(len(texts), np.iinfo(np.int64).max)
@@ -145,7 +146,7 @@ def _pieces(docs: pa.RecordBatch, least: int, frequent: np.ndarray) -> pa.Record
     gone = ids[row] > smallest[number]
     spans, sent = _merged(row[gone], start[gone], stop[gone]), number[~gone]
     rows, starts, stops = (np.append(x[~gone], y) for x, y in zip((row, start, stop), spans))
-    ids, tags = ids[rows], np.array(tags, np.int64)[rows]
+    ids, tags = ids[rows], np.array([*map(crc32, data)], np.int64)[rows]
     alone = len(spans[0])
     return pa.RecordBatch.from_arrays(
         [pa.array(np.append(np.array(keys, np.int64)[sent], ids[len(sent):])),
@@ -161,55 +162,79 @@ def _names(*keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def smallest_owners(text: bytes, windows: np.ndarray, owners: np.ndarray, least: int) -> np.ndarray:
-    """The smallest owner of each window's string; ``windows`` are the places where they start in ``text``."""
+def tied(text: np.ndarray, windows: np.ndarray, least: int) -> np.ndarray:
+    """The windows that may have an equal, by a hash of their first and last eight bytes."""
+    bits = np.uint64(len(windows).bit_length())
+    h = text[windows] * np.uint64(0x9E3779B97F4A7C15) ^ text[windows + least - 8] * np.uint64(0xC2B2AE3D27D4EB4F)
+    h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    order = np.sort(h >> bits << bits | np.arange(len(windows), dtype=np.uint64))
+    same = np.append(False, order[1:] >> bits == order[:-1] >> bits)
+    return windows[np.sort((order[same | np.append(same[1:], False)] & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64))]
+
+
+def smallest_owners(text: bytes, owners: np.ndarray, windows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(windows, smallest): the smallest owner of the string at each window that is not the only one of its kind.
+
+    ``windows`` are places in ``text`` where strings start, ``owners`` belong to the places of ``text``.
+    """
     period = next(p for p in COVERS if any(n % p == 0 for n in range(least - 8, least - p + 2)))
     depth = next(n for n in range(least - 8, least - period + 2) if n % period == 0)
     text += bytes(2 * least)
     size = len(text) - least
+    words = _words(text, 0, size)
+    windows = tied(words, windows, least)
+    smallest = owners[windows]
+    if not len(windows):
+        return windows, smallest
     in_cover = np.isin(np.arange(period), COVERS[period])
     # ranks of the cover's suffixes by their first `period` bytes, then by twice as many until `depth` is reached
-    cover = np.flatnonzero(np.resize(in_cover, size))
+    used = np.zeros(size + 1, np.int64)
+    np.add.at(used, windows, 1)
+    np.add.at(used, windows + least, -1)
+    cover = np.flatnonzero(np.tile(in_cover, size // period + 1)[:size] & (np.cumsum(used)[:size] > 0))
     ranks, length = np.zeros(size + depth, np.int64), period
-    ranks[cover] = _names(_words(text, 0, size, ">")[cover] >> np.uint64(8 * (8 - period)))
+    ranks[cover] = _names(words[cover].byteswap() >> np.uint64(8 * (8 - period)))
     while length < depth:
         step = min(length, depth - length)
         ranks[cover] = _names(ranks[cover], ranks[cover + step])
         length += step
-    words = _words(text, 0, size)
     ends = _names(words[windows], words[windows + least - 8])
-    smallest = owners.copy()
     for step in range(period):
-        tied = np.flatnonzero(in_cover[(windows + step) % period])
-        key = ends[tied].astype(np.uint64) << np.uint64(32) | ranks[windows[tied] + step].astype(np.uint64)
+        some = np.flatnonzero(in_cover[(windows + step) % period])
+        key = ends[some].astype(np.uint64) << np.uint64(32) | ranks[windows[some] + step].astype(np.uint64)
         order = np.argsort(key)
-        tied, key = tied[order], key[order]
+        some, key = some[order], key[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
         if len(first):
-            least_owner = np.minimum.reduceat(owners[tied], first)
-            smallest[tied] = np.minimum(smallest[tied], np.repeat(least_owner, np.diff(np.append(first, len(key)))))
-    return smallest
+            lowest = np.minimum.reduceat(owners[windows[some]], first)
+            smallest[some] = np.minimum(smallest[some], np.repeat(lowest, np.diff(np.append(first, len(key)))))
+    return windows, smallest
 
 
 def _judged(bucket: pa.Table, least: int) -> pa.RecordBatch:
     """The spans of whole buckets whose strings documents of a smaller id have."""
-    clear = bucket.column("piece").is_null().to_numpy()
     ids, tags, start, stop = (bucket.column(c).to_numpy() for c in ("doc_id", "tag", "start", "stop"))
-    asked = np.flatnonzero(~clear)
-    size = (stop - start)[asked]
-    count = size - least + 1
-    piece = np.repeat(np.arange(len(asked)), count)
-    within = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
-    windows = np.repeat(np.cumsum(size) - size, count) + within
-    owners = ids[asked][piece]
-    gone = np.zeros(0, bool)
-    if len(asked):
-        text = b"".join(bucket.column("piece").filter(pa.array(~clear)).to_pylist())
-        gone = smallest_owners(text, windows, owners, least) < owners
-    rows, first, last = _merged(piece[gone], within[gone], within[gone] + least)
-    rows = asked[rows]
-    first, last = np.append(start[clear], start[rows] + first), np.append(stop[clear], start[rows] + last)
-    rows = np.append(np.flatnonzero(clear), rows)
+    numbers: dict[bytes | None, int] = {None: -1}
+    number = np.array([numbers.setdefault(x, len(numbers) - 1) for x in bucket.column("piece").to_pylist()], np.int64)
+    del numbers[None]
+    # of equal pieces, only that of the smallest id has anything to find out
+    owner = np.full(len(numbers) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(owner, number, ids)
+    asked = np.flatnonzero((number >= 0) & (ids == owner[number]))
+    clear = np.setdiff1d(np.arange(len(ids)), asked)
+    size = np.array([*map(len, numbers)], np.int64)
+    begin = np.cumsum(size) - size
+    place = np.repeat(np.arange(len(size)), size)  # of each byte, its piece
+    within = np.arange(len(place)) - begin[place]
+    windows, smallest = smallest_owners(b"".join(numbers), owner[place], np.flatnonzero(within <= size[place] - least), least)
+    gone = windows[smallest < owner[place[windows]]]
+    piece, first, last = _merged(place[gone], within[gone], within[gone] + least)
+    # each run goes to all rows that have its piece
+    low, high = np.searchsorted(piece, number[asked]), np.searchsorted(piece, number[asked], "right")
+    runs = np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+    rows = np.repeat(asked, high - low)
+    first, last = np.append(start[clear], start[rows] + first[runs]), np.append(stop[clear], start[rows] + last[runs])
+    rows = np.append(clear, rows)
     return pa.RecordBatch.from_arrays([*map(pa.array, (ids[rows], tags[rows], first, last))],
                                       names=["doc_id", "tag", "start", "stop"])
 

@@ -62,9 +62,11 @@ def test_cover_ranks_settle_long_ties():
     for least in (24, 50, 51, 53, 77):
         text = b"".join(rng.choice([b"a" * 40, b"ab" * 30, bytes(rng.choices(b"ab", k=90))]) for _ in range(12))
         windows = np.arange(len(text) - least + 1)
-        owners = np.array([rng.randrange(50) for _ in windows])
+        owners = np.array([rng.randrange(50) for _ in text])
+        strings = [text[at:at + least] for at in windows]
         smallest = {}
-        for at, owner in zip(windows, owners):
-            smallest[text[at:at + least]] = min(owner, smallest.get(text[at:at + least], 99))
-        got = suffixes.smallest_owners(text, windows, owners, least)
-        assert got.tolist() == [smallest[text[at:at + least]] for at in windows]
+        for string, owner in zip(strings, owners):
+            smallest[string] = min(owner, smallest.get(string, 99))
+        some, got = suffixes.smallest_owners(text, owners, windows, least)
+        assert got.tolist() == [smallest[strings[at]] for at in some]
+        assert {*some.tolist()} >= {i for i, string in enumerate(strings) if strings.count(string) > 1}
