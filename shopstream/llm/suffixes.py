@@ -15,9 +15,10 @@ byte offsets and what is kept need not be valid text.
    a cover position at the same distance within reach, whose ranks settle the tie. So
    memory follows the bucket, however long the ties are.
 
-Anchors that many documents have are known from a bounded sample. Their windows are
-dealt out one by one, by their own hash. Pieces that occur several times among the documents
-of one Arrow batch leave it once. So no frequent passage or phrase gathers in a task.
+Anchors that many documents have are known from a bounded sample. Where they stand in many
+different pieces, their windows are dealt out one by one, by their own hash. Pieces that
+occur several times among some thousand documents leave their task once. So no frequent passage or
+phrase gathers in a task.
 """
 
 from __future__ import annotations
@@ -89,11 +90,25 @@ def document_anchors(docs: DataFrame, least: int, known: np.ndarray | None = Non
     return docs.mapInArrow(run, "key long, doc_id long")
 
 
-def frequent_anchors(docs: DataFrame, least: int) -> np.ndarray:
-    """Anchors that many documents of a bounded sample have. They speed the search up and change no result."""
-    sample = document_anchors(samples.bounded(docs, "doc_id", SAMPLE), least)
-    counts = sample.groupBy("key").agg(F.count_distinct("doc_id").alias("n")).where(F.col("n") >= FREQUENT)
-    return np.sort(np.array([r.key for r in counts.orderBy(F.desc("n"), "key").limit(FREQUENT_KEPT).collect()], np.int64))
+def frequent_anchors(docs: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors that many documents of a bounded sample have, and those of them that stand in many different pieces.
+
+    They speed the search up and change no result.
+    """
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                data = _encoded(text)
+                rows += [(key, doc_id, crc32(data[first:after + least - 1]))
+                         for key, first, after in zip(*(x.tolist() for x in anchors(data, least)))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 3,
+                                             names=["key", "doc_id", "piece"])
+
+    sample = samples.bounded(docs, "doc_id", SAMPLE).mapInArrow(run, "key long, doc_id long, piece long")
+    counts = (sample.groupBy("key").agg(F.count_distinct("doc_id").alias("n"), F.count_distinct("piece").alias("pieces"))
+              .where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "key").limit(FREQUENT_KEPT).collect())
+    return np.array([r.key for r in counts], np.int64), np.array([r.key for r in counts if r.pieces >= FREQUENT], np.int64)
 
 
 def _merged(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +120,7 @@ def _merged(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.
     return owner[new], start[new], stop[last]
 
 
-def pieces(docs: DataFrame, least: int, frequent: np.ndarray) -> DataFrame:
+def pieces(docs: DataFrame, least: int, frequent: np.ndarray, crowded: np.ndarray) -> DataFrame:
     """The windows that other documents may have, as pieces of text under the key to deal them out by.
 
     ``docs`` has the anchors of each document that others have in ``keys``. Where documents of
@@ -114,22 +129,21 @@ def pieces(docs: DataFrame, least: int, frequent: np.ndarray) -> DataFrame:
     """
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                yield _pieces(batch.slice(at, 2000), least, frequent)
+            for at in range(0, batch.num_rows, 5000):
+                yield _pieces(batch.slice(at, 5000), least, frequent, crowded)
 
     return docs.select("doc_id", "text", "keys").mapInArrow(run, PIECES)
 
 
-def _pieces(docs: pa.RecordBatch, least: int, frequent: np.ndarray) -> pa.RecordBatch:
+def _pieces(docs: pa.RecordBatch, least: int, frequent: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
     data = [_encoded(text.as_py()) if doc_id.is_valid else b"" for doc_id, text in zip(docs.column("doc_id"), docs.column("text"))]
     runs = [anchors(x, least) for x in data]
     key, first, after = (np.concatenate([np.empty(0, np.int64), *x]) for x in ([r[i] for r in runs] for i in range(3)))
     row = np.repeat(np.arange(len(data)), [len(r[0]) for r in runs])
-    often = np.isin(key, frequent)
     # what other documents have is in the list of every document that has it
-    shared = often | np.isin(key, docs.column("keys").flatten().to_numpy())
+    shared = np.isin(key, frequent) | np.isin(key, docs.column("keys").flatten().to_numpy())
     texts, keys, numbers, found = [], [], {}, []
-    for row, k, begin, end, one_by_one in zip(*(x[shared].tolist() for x in (row, key, first, after, often))):
+    for row, k, begin, end, one_by_one in zip(*(x[shared].tolist() for x in (row, key, first, after, np.isin(key, crowded)))):
         step = 1 if one_by_one else PIECE
         for start in range(begin, end, step):
             stop = min(start + step, end) + least - 1
@@ -273,13 +287,13 @@ def without_earlier_strings(docs: DataFrame, least: int = 50) -> DataFrame:
         raise ValueError("least must be at least 24")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = texts.where("doc_id is not null and text is not null")
-    frequent = frequent_anchors(known, least)
+    frequent, crowded = frequent_anchors(known, least)
     same = Window.partitionBy("key")
     shared = (document_anchors(known, least, frequent)
               .select("key", "doc_id", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
     # both joins with the texts take the same rows, so Spark deals the texts out once
-    found = earlier_spans(pieces(texts.join(shared, "doc_id", "left"), least, frequent), least)
+    found = earlier_spans(pieces(texts.join(shared, "doc_id", "left"), least, frequent, crowded), least)
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("tag", "start", "stop")).alias("cuts"))
     schema = "doc_id long, text string, spans array<struct<start:long,stop:long>>, kept binary"
 
