@@ -4,11 +4,12 @@ Of every document, each byte goes that lies in a string of ``least`` bytes which
 starts in a document with a smaller id. Texts count as UTF-8 bytes, so places are
 byte offsets and what is kept need not be valid text.
 
-1. Every string of ``least`` bytes, a window, has an anchor: the run of ``ANCHOR`` bytes
+1. A text that a smaller doc_id has as well goes as a whole and takes no further part.
+2. Every string of ``least`` bytes, a window, has an anchor: the run of ``ANCHOR`` bytes
    in it with the smallest hash. Equal windows have equal anchors, so windows whose
    anchor stands in one document only are done with. Neighbouring windows mostly
    share their anchor and travel as one piece of text.
-2. Pieces are dealt out by anchor. A task sorts one set of suffix buckets at a time, as
+3. Pieces are dealt out by anchor. A task sorts one set of suffix buckets at a time, as
    in blockwise suffix-array construction: the suffixes at the positions of a
    difference cover are ranked first, by doubling the length that the ranks compare.
    All others are then sorted by their first and last bytes only. Any two that tie have
@@ -74,7 +75,7 @@ def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def document_anchors(docs: DataFrame, least: int, known: np.ndarray | None = None) -> DataFrame:
+def document_anchors(docs: DataFrame, least: int, known: np.ndarray) -> DataFrame:
     """(key, doc_id): the distinct anchors of each document, but for those that are ``known``."""
     def run(batches):
         for batch in batches:
@@ -83,7 +84,7 @@ def document_anchors(docs: DataFrame, least: int, known: np.ndarray | None = Non
                 keys = [np.unique(anchors(_encoded(t.as_py()), least)[0]) for t in part.column("text")]
                 ids = np.repeat(part.column("doc_id").to_numpy(), [len(k) for k in keys])
                 keys = np.concatenate(keys) if keys else np.empty(0, np.int64)
-                new = ~np.isin(keys, known) if known is not None else slice(None)
+                new = ~np.isin(keys, known)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[new], pa.int64()), pa.array(ids[new], pa.int64())],
                                                  names=["key", "doc_id"])
 
@@ -275,6 +276,15 @@ def earlier_spans(found: DataFrame, least: int) -> DataFrame:
     return found.repartition("key").sortWithinPartitions("key").mapInArrow(run, SPANS)
 
 
+def marked_copies(texts: DataFrame, least: int) -> DataFrame:
+    """``texts`` with ``copy``: whether a smaller doc_id has the very same text, so that all of it goes."""
+    prints = texts.where((F.octet_length("text") >= least) & F.col("doc_id").isNotNull()).select("doc_id", F.md5("text").alias("print"))
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
+    later = prints.join(first, "print").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("print").alias("prints"))
+    copy = F.coalesce(F.array_contains("prints", F.md5("text")), F.lit(False))
+    return texts.join(later, "doc_id", "left").select("doc_id", "text", copy.alias("copy"))
+
+
 def without_earlier_strings(docs: DataFrame, least: int = 50) -> DataFrame:
     """(doc_id, text, spans, kept) of every document, with what smaller ids have cut out.
 
@@ -286,14 +296,14 @@ def without_earlier_strings(docs: DataFrame, least: int = 50) -> DataFrame:
     if least < ANCHOR + 8:
         raise ValueError("least must be at least 24")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = texts.where("doc_id is not null and text is not null")
-    frequent, crowded = frequent_anchors(known, least)
+    frequent, crowded = frequent_anchors(texts.where("doc_id is not null and text is not null"), least)
+    # all joins with the texts take the same rows, so Spark deals the texts out once
+    marked = marked_copies(texts, least)
     same = Window.partitionBy("key")
-    shared = (document_anchors(known, least, frequent)
+    shared = (document_anchors(marked.where("not copy and doc_id is not null").select("doc_id", "text"), least, frequent)
               .select("key", "doc_id", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
-    # both joins with the texts take the same rows, so Spark deals the texts out once
-    found = earlier_spans(pieces(texts.join(shared, "doc_id", "left"), least, frequent, crowded), least)
+    found = earlier_spans(pieces(marked.join(shared, "doc_id", "left").where("not copy"), least, frequent, crowded), least)
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("tag", "start", "stop")).alias("cuts"))
     schema = "doc_id long, text string, spans array<struct<start:long,stop:long>>, kept binary"
 
@@ -302,9 +312,9 @@ def without_earlier_strings(docs: DataFrame, least: int = 50) -> DataFrame:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 spans, kept = [], []
-                for text, own in zip(batch.column("text"), batch.column("cuts")):
+                for text, copy, own in zip(*map(batch.column, ("text", "copy", "cuts"))):
                     data = _encoded(text.as_py())
-                    spans.append(_own_spans(own, crc32(data)) if own.is_valid else [])
+                    spans.append([{"start": 0, "stop": len(data)}] if copy.as_py() else _own_spans(own, crc32(data)) if own.is_valid else [])
                     edges = [0, *(x for span in spans[-1] for x in span.values()), len(data)]
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 yield pa.RecordBatch.from_arrays(
@@ -312,7 +322,7 @@ def without_earlier_strings(docs: DataFrame, least: int = 50) -> DataFrame:
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                      pa.array(kept, pa.binary())], names=["doc_id", "text", "spans", "kept"])
 
-    return texts.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts").mapInArrow(run, schema)
+    return marked.join(cuts, "doc_id", "left").select("doc_id", "text", "copy", "cuts").mapInArrow(run, schema)
 
 
 def _own_spans(cuts: pa.ListScalar, tag: int) -> list[dict[str, int]]:
