@@ -81,8 +81,9 @@ def document_anchors(docs: DataFrame, least: int, known: np.ndarray) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                keys = [np.unique(anchors(_encoded(t.as_py()), least)[0]) for t in part.column("text")]
-                ids = np.repeat(part.column("doc_id").to_numpy(), [len(k) for k in keys])
+                keys = [np.unique(anchors(_encoded(text.as_py()) if doc_id.is_valid else b"", least)[0])
+                        for doc_id, text in zip(part.column("doc_id"), part.column("text"))]
+                ids = np.repeat(part.column("doc_id").fill_null(0).to_numpy(), [len(k) for k in keys])
                 keys = np.concatenate(keys) if keys else np.empty(0, np.int64)
                 new = ~np.isin(keys, known)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[new], pa.int64()), pa.array(ids[new], pa.int64())],
@@ -300,7 +301,7 @@ def without_earlier_strings(docs: DataFrame, least: int = 50) -> DataFrame:
     # all joins with the texts take the same rows, so Spark deals the texts out once
     marked = marked_copies(texts, least)
     same = Window.partitionBy("key")
-    shared = (document_anchors(marked.where("not copy and doc_id is not null").select("doc_id", "text"), least, frequent)
+    shared = (document_anchors(marked.where("not copy").select("doc_id", "text"), least, frequent)
               .select("key", "doc_id", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
     found = earlier_spans(pieces(marked.join(shared, "doc_id", "left").where("not copy"), least, frequent, crowded), least)
