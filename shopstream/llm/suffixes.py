@@ -28,6 +28,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ def pieces(docs: DataFrame, least: int, frequent: np.ndarray, crowded: np.ndarra
 
     ``docs`` has the anchors of each document that others have in ``keys``. Where documents of
     a batch have the same piece, only that of the smallest id is given as text. For the others
-    it is clear that the piece goes: they are spans without ``piece``.
+    it is clear that the piece goes: they are spans without ``piece``. Only these have a ``stop``.
     """
     def run(batches):
         for batch in batches:
@@ -161,7 +162,7 @@ def _pieces(docs: pa.RecordBatch, least: int, frequent: np.ndarray, crowded: np.
     np.minimum.at(smallest, number, ids[row])
     gone = ids[row] > smallest[number]
     spans, sent = _merged(row[gone], start[gone], stop[gone]), number[~gone]
-    rows, starts, stops = (np.append(x[~gone], y) for x, y in zip((row, start, stop), spans))
+    rows, starts, stops = (np.append(x, y) for x, y in zip((row[~gone], start[~gone], np.zeros(len(sent), np.int64)), spans))
     ids, tags = ids[rows], np.array([*map(crc32, data)], np.int64)[rows]
     alone = len(spans[0])
     return pa.RecordBatch.from_arrays(
@@ -230,6 +231,7 @@ def smallest_owners(text: bytes, owners: np.ndarray, windows: np.ndarray, least:
 def _judged(bucket: pa.Table, least: int) -> pa.RecordBatch:
     """The spans of whole buckets whose strings documents of a smaller id have."""
     ids, tags, start, stop = (bucket.column(c).to_numpy() for c in ("doc_id", "tag", "start", "stop"))
+    stop = np.where(stop == 0, start + pc.fill_null(pc.binary_length(bucket.column("piece")), 0).to_numpy(), stop)
     numbers: dict[bytes | None, int] = {None: -1}
     number = np.array([numbers.setdefault(x, len(numbers) - 1) for x in bucket.column("piece").to_pylist()], np.int64)
     del numbers[None]
@@ -279,10 +281,10 @@ def earlier_spans(found: DataFrame, least: int) -> DataFrame:
 
 def marked_copies(texts: DataFrame, least: int) -> DataFrame:
     """``texts`` with ``copy``: whether a smaller doc_id has the very same text, so that all of it goes."""
-    prints = texts.where((F.octet_length("text") >= least) & F.col("doc_id").isNotNull()).select("doc_id", F.md5("text").alias("print"))
+    prints = texts.where((F.octet_length("text") >= least) & F.col("doc_id").isNotNull()).select("doc_id", F.unhex(F.md5("text")).alias("print"))
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
     later = prints.join(first, "print").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("print").alias("prints"))
-    copy = F.coalesce(F.array_contains("prints", F.md5("text")), F.lit(False))
+    copy = F.coalesce(F.array_contains("prints", F.unhex(F.md5("text"))), F.lit(False))
     return texts.join(later, "doc_id", "left").select("doc_id", "text", copy.alias("copy"))
 
 
