@@ -81,16 +81,9 @@ def user_dimension_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sale_detail_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the user log and sale-detail jobs; return the sale-detail index.
-
-    The user change log is brought up to date first, so every pair is enriched
-    with the user versions that had arrived by the pair's arrival time.
-    """
+    """Run the sale-detail job; return the sale-detail index."""
     use_utc(spark)
     out = fresh_output_dir(spark, "sale_detail_stream")
-    run_to_end(jobs.start_users(tables.stream_table(spark, base_dir, "binlog_entries"),
-                                out, f"{out}/_checkpoint_users", ONCE))
-    run_to_end(jobs.start_sale_detail(tables.stream_table(spark, base_dir, "binlog_entries"),
-                                      tables.dict_words(spark, base_dir), out, out,
-                                      f"{out}/_checkpoint_sales", ONCE))
-    return _written(jobs.sale_detail_table(out).read(spark), sales.sale_detail_index(spark, base_dir))
+    run_to_end(jobs.start_sale_detail(tables.stream_table(spark, base_dir, "binlog_entries"), tables.dict_words(spark, base_dir),
+                                      out, f"{out}/_checkpoint", ONCE))
+    return _written(jobs.read_sale_detail(spark, out), sales.sale_detail_index(spark, base_dir))

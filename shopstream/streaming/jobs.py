@@ -24,6 +24,8 @@ Job outputs under ``out_dir``:
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions import columns as C
 from shopstream.operators import activity, alerts, cdc, logs, sales, tokens
 from shopstream.sources.tables import BINLOG_SCHEMA
-from shopstream.streaming.sinks import KeyedTable, best_per_key, path_exists, write_batch_output
+from shopstream.streaming.sinks import KeyedTable, best_per_key, checkpoint_id, path_exists, write_batch_output
 
 # Posts may land up to 40 hours after later-stamped ones; windows stay open that long.
 LOG_LATENESS = "41 hours"
@@ -51,8 +53,16 @@ def start_preview(df: DataFrame, rows: int = 20, trigger: dict | None = None) ->
 
 
 def _start(df: DataFrame, per_batch, checkpoint: str, trigger: dict | None,
-           name: str) -> StreamingQuery:
-    writer = (df.writeStream.queryName(name).foreachBatch(per_batch)
+           name: str, output_mode: str = "append") -> StreamingQuery:
+    """Start a query that gives each batch to ``per_batch`` with an id that no other run has."""
+    run: list[str] = []
+
+    def identified(batch: DataFrame, number: int) -> None:
+        if not run:
+            run.append(checkpoint_id(batch.sparkSession, checkpoint))
+        per_batch(batch, f"{run[0]}-{number}")
+
+    writer = (df.writeStream.queryName(name).outputMode(output_mode).foreachBatch(identified)
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
@@ -73,7 +83,7 @@ def _routed_images(entries: DataFrame) -> DataFrame:
 def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Archive raw posts by day, route JSON objects to topics, quarantine the rest."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
@@ -97,7 +107,7 @@ def start_cdc_ingest(entries: DataFrame, out_dir: str, checkpoint: str,
     messages = images.select("seq", "image_no", "topic", "arrived_at",
                              F.to_json("fields").alias("value"))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         write_batch_output(batch, f"{out_dir}/topics", batch_id, ["topic"])
     return _start(messages, per_batch, checkpoint, trigger, "cdc_ingest")
 
@@ -111,40 +121,41 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
               trigger: dict | None = None) -> StreamingQuery:
     """Keep each device's earliest startup of each day in the active-device table.
 
-    The table itself is the deduplication state: a batch's first visits are
-    merged with the stored ones and the earliest (ts, post_id) wins, so late
-    posts move a first visit earlier and any batch split gives the same table.
+    The state store remembers the earliest (ts, post_id) of each device and day until no more
+    posts of that day can land. A batch writes the devices that are new or whose first
+    visit moved, and never reads the table. Posts that are no startups or belong to no device go beside.
     """
+    visit = [c for c in activity.FIRST_VISIT_COLUMNS if c not in ("log_date", "mid")]
+    devices = (logs.parse_startups(posts).withColumn("event_time", F.timestamp_millis("ts"))
+               .withColumn("seen_at", F.current_timestamp())  # the time of the batch, the same again in a replay
+               .withWatermark("event_time", LOG_LATENESS)
+               .groupBy(F.window("event_time", "1 day"), "log_date", "mid")
+               .agg(F.min_by(F.struct(*visit, "seen_at"), F.struct("ts", "post_id")).alias("first"),
+                    F.min("seen_at").alias("since"), F.max("seen_at").alias("now"))
+               .drop("window"))
+    decoded = logs.decode_posts(posts)
+    launch = F.col("reason").isNull() & (F.col("log_type") == F.lit("startup"))
+    others = decoded.where(launch | F.col("reason").isNotNull()).select(
+        C.utc_date(F.col("received_at")).alias("log_date"), "post_id", "received_at", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"))
     table = active_devices_table(out_dir)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
             return
-        decoded = logs.decode_posts(batch).persist()
-        write_batch_output(logs.rejects_of(decoded), f"{out_dir}/quarantine", batch_id)
-        startups = logs.startups_of(decoded).persist()
-        firsts = activity.device_first_visits(startups).persist()
-        seen = table.rows(batch.sparkSession, firsts.schema)
-        if seen is not None:
-            days = [r[0] for r in firsts.select("log_date").distinct().collect()]
-            seen = seen.where(F.col("log_date").isin(*days))
-        new = firsts if seen is None else activity.unseen_devices(firsts, seen)
-        counts = (startups.groupBy("log_date").agg(F.count(F.lit(1)).alias("launches"),
-                                                   F.count_distinct("mid").alias("devices"))
-                  .join(new.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_devices")),
-                        "log_date", "left")
-                  .fillna(0, ["new_devices"]))
-        # a replayed batch would find its own devices in the table and count none as new
-        if not path_exists(batch.sparkSession, f"{out_dir}/batch_counts/batch_id={batch_id}"):
-            write_batch_output(counts, f"{out_dir}/batch_counts", batch_id)
-        table.upsert(firsts, batch_id)
-        firsts.unpersist()
-        startups.unpersist()
-        decoded.unpersist()
+        rejects = batch.where("reason is not null").select("post_id", "received_at", "reason", "body")
+        write_batch_output(rejects, f"{out_dir}/quarantine", batch_id)
+        firsts = batch.where("mid is not null")
+        counts = batch.where("reason is null").groupBy("log_date").agg(
+            F.count("post_id").alias("launches"), F.count("mid").alias("devices"),
+            F.count_if(F.col("since") == F.col("now")).alias("new_devices"))
+        write_batch_output(counts, f"{out_dir}/batch_counts", batch_id)
+        moved = firsts.where("first.seen_at = now").select("log_date", "mid", "first.*")
+        table.upsert(moved.select(*activity.FIRST_VISIT_COLUMNS), batch_id)
         batch.unpersist()
-    return _start(posts, per_batch, checkpoint, trigger, "dau")
+    return _start(devices.unionByName(others, allowMissingColumns=True), per_batch, checkpoint, trigger, "dau", "update")
 
 
 def orders_table(out_dir: str) -> KeyedTable:
@@ -160,7 +171,7 @@ def start_orders(entries: DataFrame, out_dir: str, checkpoint: str,
     images = _routed_images(entries)
     order_images = images.where(F.col("topic") == F.lit("order"))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         checked = cdc.with_reject_reason(batch).persist()
         if checked.isEmpty():
             checked.unpersist()
@@ -191,7 +202,7 @@ def start_users(entries: DataFrame, out_dir: str, checkpoint: str,
     images = _routed_images(entries)
     user_images = cdc.valid_images(images, "user")
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         changes = cdc.type_users(batch).withColumn("id_bucket", _id_bucket()).persist()
         if changes.isEmpty():
             changes.unpersist()
@@ -202,27 +213,17 @@ def start_users(entries: DataFrame, out_dir: str, checkpoint: str,
     return _start(user_images, per_batch, checkpoint, trigger, "users")
 
 
-def read_user_changes(spark, out_dir: str, for_users: DataFrame | None = None) -> DataFrame:
-    """The user change log written by ``start_users``, one row per image.
-
-    With ``for_users`` (a frame with a ``user_id`` column) only those users'
-    changes are read: their id buckets prune the log's partitions and a semi
-    join keeps their rows, so a micro-batch never scans the whole log.
-    """
+def read_user_changes(spark, out_dir: str) -> DataFrame:
+    """The user change log written by ``start_users``, one row per image."""
     if not path_exists(spark, f"{out_dir}/user_changes"):  # no user captured yet
         return cdc.parse_users(spark.createDataFrame([], BINLOG_SCHEMA))
-    log = spark.read.parquet(f"{out_dir}/user_changes")
-    if for_users is not None:
-        ids = for_users.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-        buckets = [r[0] for r in ids.select(_id_bucket().alias("b")).distinct().collect()]
-        log = log.where(F.col("id_bucket").isin(*buckets)).join(ids, "id", "left_semi")
-    return log.dropDuplicates(["seq", "image_no"]).select(*cdc.USER_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/user_changes").dropDuplicates(["seq", "image_no"]).select(*cdc.USER_COLUMNS)
 
 
 def start_log_quarantine(posts: DataFrame, out_dir: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep the posts that the alert job cannot use, with the reason."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         write_batch_output(batch, f"{out_dir}/quarantine", batch_id)
     return _start(logs.log_rejects(posts), per_batch, checkpoint, trigger, "log_quarantine")
 
@@ -237,28 +238,29 @@ def start_alerts(posts: DataFrame, out_dir: str, checkpoint: str,
                  slide_seconds: int = 10, min_accounts: int = 3) -> StreamingQuery:
     """Window device actions by event time, raise throttled alerts and upsert them by id.
 
-    Windows are emitted once, when the watermark passes their end. Windows of
+    Actions are first folded into panes, the longest spans that windows consist of, so while late
+    posts may land, each action is stored once. When the watermark passes a pane, it goes to
+    the windows that contain it, and these close soon after. Windows are emitted once. Those of
     one minute close in end order, so the first alerting window stored for an
     alert id is its earliest; the sink keeps the earliest window_start anyway.
     """
     table = alerts_table(out_dir)
     events = logs.parse_events(posts).withColumn("event_time", F.timestamp_millis("ts"))
     coupon = F.col("evid") == F.lit(alerts.COUPON)
-    windows = (events.withWatermark("event_time", LOG_LATENESS)
-               .groupBy(F.window("event_time", f"{size_seconds} seconds",
-                                 f"{slide_seconds} seconds"), "mid")
-               .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                    F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                    F.collect_list(F.when(F.col("evid").isNotNull(),
-                                          F.struct("ts", "post_id", "evid"))).alias("acts"),
-                    F.bool_or(F.coalesce(F.col("evid") == F.lit(alerts.CLICK), F.lit(False)))
-                    .alias("clicked")))
+    panes = (events.withWatermark("event_time", LOG_LATENESS)
+             .groupBy(F.window("event_time", f"{gcd(size_seconds, slide_seconds)} seconds").alias("pane"), "mid")
+             .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
+                  F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
+                  F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "post_id", "evid"))).alias("acts"),
+                  F.bool_or(F.coalesce(F.col("evid") == F.lit(alerts.CLICK), F.lit(False))).alias("clicked")))
+    windows = (panes.groupBy(F.window(F.window_time("pane"), f"{size_seconds} seconds", f"{slide_seconds} seconds"), "mid")
+               .agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("uids", "item_ids", "acts")), F.bool_or("clicked").alias("clicked")))
     activity_rows = windows.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "mid", F.array_sort("uids").alias("uids"), F.array_sort("item_ids").alias("item_ids"),
+        "mid", *(F.array_sort(F.array_distinct(c)).alias(c) for c in ("uids", "item_ids")),
         F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("events"), "clicked")
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
@@ -272,55 +274,83 @@ def start_alerts(posts: DataFrame, out_dir: str, checkpoint: str,
     return _start(activity_rows, per_batch, checkpoint, trigger, "alerts")
 
 
+def _newest_first(*versions: str) -> list["F.Column"]:
+    return [F.col(v).desc_nulls_last() for v in versions]
+
+
 def sale_detail_table(out_dir: str) -> KeyedTable:
+    """Pairs of a line with an order and a version of the buyer; see ``read_sale_detail``."""
     return KeyedTable(f"{out_dir}/sale_detail", ["order_detail_id"],
-                      [F.col("line_seq").desc(), F.col("order_seq").desc()], "dt",
-                      relocating=True)
+                      _newest_first("line_version", "order_version", "buyer_version"), "dt", relocating=True)
+
 
+def read_sale_detail(spark, out_dir: str) -> DataFrame | None:
+    """The sale-detail index as it stands; None before the first pair.
 
-def start_sale_detail(entries: DataFrame, dict_words: DataFrame, users_dir: str,
-                      out_dir: str, checkpoint: str, trigger: dict | None = None,
-                      bound_seconds: int = JOIN_BOUND_SECONDS) -> StreamingQuery:
+    A line is paired anew when it or its order is captured again. If the new image
+    arrived too late to pair, the old pair is withdrawn: only pairs of the newest images count.
+    """
+    pairs = sale_detail_table(out_dir).read(spark)
+    if pairs is None:
+        return None
+    newest = (spark.read.parquet(f"{out_dir}/sale_images").groupBy("topic", "id")
+              .agg(F.max("version").alias("version")))
+    for topic, key, version in (("order", "order_id", "order_version"), ("order_detail", "order_detail_id", "line_version")):
+        of_topic = newest.where(F.col("topic") == topic).select(F.col("id").alias(key), F.col("version").alias(version))
+        pairs = pairs.join(of_topic, [key, version], "left_semi")
+    return pairs.select(*sales.SALE_DETAIL_COLUMNS)
+
+
+def start_sale_detail(entries: DataFrame, dict_words: DataFrame, out_dir: str, checkpoint: str,
+                      trigger: dict | None = None, bound_seconds: int = JOIN_BOUND_SECONDS) -> StreamingQuery:
     """Join orders and lines arriving within ``bound_seconds``, enrich, tokenize and index.
 
-    A stream-stream inner join with a watermark on each side: either side
-    waits ``bound_seconds`` of arrival time for the other, then its state is
-    dropped. Buyer attributes come from the user change log of ``users_dir``
-    as of the later arrival of the pair (see ``start_users``).
+    One query over orders, lines and users. Either side of a pair waits ``bound_seconds`` of
+    arrival time for the other, then leaves the join's state. A pair meets all versions of its buyer
+    that arrived before it, and waits in a second join until the watermark says that no more can come.
+    The newest version wins when the index is read, as does the newest image of a line or order.
     """
     table = sale_detail_table(out_dir)
+    version = F.struct("seq", "image_no")
     images = _routed_images(entries)
     orders = cdc.type_orders(cdc.valid_images(images, "order")).select(
         F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
-        F.col("create_date").alias("dt"), F.col("arrived_at").alias("order_arrived_at"),
-        F.col("seq").alias("order_seq"))
+        F.col("create_date").alias("dt"), F.col("arrived_at").alias("order_arrived_at"), version.alias("order_version"))
     lines = cdc.type_order_lines(cdc.valid_images(images, "order_detail")).select(
         F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
-        F.col("order_price").alias("sku_price"), F.col("arrived_at").alias("line_arrived_at"),
-        F.col("seq").alias("line_seq"))
+        F.col("order_price").alias("sku_price"), F.col("arrived_at").alias("line_arrived_at"), version.alias("line_version"))
     gap = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
     # Both sides inherit the arrival-time watermark set where copies are dropped.
-    pairs = (lines
-             .join(orders,
-                   (F.col("order_id") == F.col("o_id"))
-                   & (F.col("line_arrived_at") >= F.col("order_arrived_at") - gap)
-                   & (F.col("line_arrived_at") <= F.col("order_arrived_at") + gap), "inner")
-             .select(*sales.PAIR_COLUMNS, "order_seq", "line_seq"))
+    joined = lines.join(orders, (F.col("order_id") == F.col("o_id"))
+                        & (F.col("line_arrived_at") >= F.col("order_arrived_at") - gap)
+                        & (F.col("line_arrived_at") <= F.col("order_arrived_at") + gap), "inner")
+    at = F.greatest(F.unix_micros("order_arrived_at"), F.unix_micros("line_arrived_at"))
+    pairs = joined.select(*(c for c in sales.PAIR_COLUMNS if not c.endswith("arrived_at")), "order_version", "line_version",
+                          F.timestamp_micros(at).alias("paired_at"))
+    buyers = cdc.type_users(cdc.valid_images(images, "user")).select(
+        F.col("id").alias("u_id"), F.col("gender").alias("user_gender"), "user_level", "birthday", "changed_at",
+        F.struct(F.unix_micros("changed_at").alias("at"), "seq", "image_no").alias("buyer_version"))
+    known = pairs.join(buyers, (F.col("user_id") == F.col("u_id")) & (F.col("changed_at") <= F.col("paired_at")), "inner").select(
+        *pairs.columns, "user_gender", "user_level", C.age_in_365_day_years(F.col("birthday"), F.col("dt")).alias("user_age"),
+        "buyer_version")
+    captured = cdc.images_of(cdc.routed_entries(entries))
+    captured = [cdc.valid_images(captured, topic).select("topic", F.col("fields")["id"].alias("id"), version.alias("version"))
+                for topic in ("order", "order_detail")]
+    rows = known.unionByName(pairs, allowMissingColumns=True)
+    for more in captured:
+        rows = rows.unionByName(more, allowMissingColumns=True)
     dictionary = tokens.dictionary_words(dict_words)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
         batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
             return
-        # an order or line captured again pairs twice; only the newest pair of a line is indexed
-        pairs = best_per_key(batch, table.key, table.prefer)
-        versions = sales.user_versions(read_user_changes(spark, users_dir, pairs))
-        seqs = pairs.select("order_detail_id", "order_seq", "line_seq")
-        enriched = sales.user_enrich_asof(pairs.select(*sales.PAIR_COLUMNS), versions)
-        names = tokens.tokenize(pairs, "sku_name", dictionary)
-        rows = sales.sale_detail(enriched, names).join(seqs, "order_detail_id")
-        table.upsert(rows, batch_id)
+        write_batch_output(batch.where("topic is not null").select("topic", "id", "version"), f"{out_dir}/sale_images", batch_id)
+        found = best_per_key(batch.where("topic is null").drop("topic", "id", "version"), table.key, table.prefer)
+        names = tokens.tokenize(found, "sku_name", dictionary).withColumnRenamed("sku_name", "_name")
+        indexed = found.join(names, found["sku_name"] == names["_name"], "left").withColumn(
+            "sku_tokens", F.coalesce("tokens", F.array().cast("array<string>")))
+        table.upsert(indexed.select(*sales.SALE_DETAIL_COLUMNS, "order_version", "line_version", "buyer_version"), batch_id)
         batch.unpersist()
-    return _start(pairs, per_batch, checkpoint, trigger, "sale_detail")
+    return _start(rows, per_batch, checkpoint, trigger, "sale_detail")

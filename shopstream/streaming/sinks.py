@@ -2,14 +2,19 @@
 
 Parquet has no MERGE, so a keyed table is a log of changes: each micro-batch
 appends its rows, and readers keep the preferred row of each key. What a batch
-writes depends on the batch alone, not on the size of the table. ``compact``
-folds the log into a base now and then. Where a table format with MERGE INTO is
-available it should replace this class, keeping the same key, preference and
-partitioning.
+writes depends on the batch alone, not on the size of the table. To shorten the log,
+write what ``read`` returns to a new folder in a batch job and read from there; where a table
+format with MERGE INTO is available, it should replace this class.
+
+Batches are told apart by the id of their checkpoint and their number in it. A
+job that starts over with a new checkpoint counts from 0 again and still adds to
+what older runs wrote.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +30,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    p, fs = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def numbered(spark: SparkSession, path: str) -> list[int]:
-    """The names in a folder that are numbers; none if the folder is missing."""
-    p, fs = _fs(spark, path)
-    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-    return [int(name) for name in names if name.isdigit()]
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave a query's checkpoint when it first started."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def best_per_key(df: DataFrame, key: list[str], prefer: list[Column]) -> DataFrame:
@@ -49,9 +47,6 @@ class KeyedTable:
     ``prefer`` orders competing rows of a key and the first wins, whichever batch
     brought it, so the order of batches does not matter. ``relocating`` says that a
     key's partition value may change; otherwise a filter on it reaches the files.
-
-    Under ``path`` lie ``changes`` (rows by partition and batch), ``done`` (a mark per
-    finished batch) and ``base`` (a folder per compaction, named for the last batch in it).
     """
 
     def __init__(self, path: str, key: list[str], prefer: list[Column], partition_by: str,
@@ -61,60 +56,26 @@ class KeyedTable:
         self.prefer = prefer
         self.partition_by = partition_by
 
-    def _base(self, spark: SparkSession) -> int | None:
-        """The last batch of the newest complete compaction."""
-        complete = (n for n in sorted(numbered(spark, f"{self.path}/base"), reverse=True)
-                    if path_exists(spark, f"{self.path}/base/{n}/_SUCCESS"))
-        return next(complete, None)
-
-    def rows(self, spark: SparkSession, schema=None, through: int | None = None) -> DataFrame | None:
-        """All competing rows, up to batch ``through`` if given; None before the first batch."""
-        if not path_exists(spark, f"{self.path}/changes"):
-            return None
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        changes, base = reader.parquet(f"{self.path}/changes"), self._base(spark)
-        if through is not None:
-            changes = changes.where(F.col("batch_id") <= through)
-        if base is None:
-            return changes.drop("batch_id")
-        newer = changes.where(F.col("batch_id") > base).drop("batch_id")
-        return newer.unionByName(reader.parquet(f"{self.path}/base/{base}"))
-
-    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
+    def read(self, spark: SparkSession) -> DataFrame | None:
         """The current row of each key; None before the first batch."""
-        rows = self.rows(spark, schema)
-        return None if rows is None else best_per_key(rows, self.key, self.prefer)
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's rows; a batch that is already marked done changes nothing."""
-        done = f"{self.path}/done/{batch_id}"
-        if not path_exists(batch.sparkSession, done):
-            write_batch_output(batch, f"{self.path}/changes", batch_id, [self.partition_by])
-            touch(batch.sparkSession, done)
-
-    def compact(self, spark: SparkSession) -> None:
-        """Fold all finished batches into a new base, which readers then use.
-
-        Safe beside a running job and after a crash: a base counts once it is complete.
-        Changes and bases before it stay until a retention rule of the store removes them.
-        """
-        last = max(numbered(spark, f"{self.path}/done"), default=None)
-        if last is None or last == self._base(spark):
-            return
-        current = best_per_key(self.rows(spark, through=last), self.key, self.prefer)
-        (current.hint("rebalance", self.partition_by).write.mode("overwrite")
-         .partitionBy(self.partition_by).parquet(f"{self.path}/base/{last}"))
-
-
-def write_batch_output(batch: DataFrame, path: str, batch_id: int,
+        if not path_exists(spark, self.path):
+            return None
+        return best_per_key(spark.read.parquet(self.path).drop("batch_id"), self.key, self.prefer)
+
+    def upsert(self, batch: DataFrame, batch_id: str) -> None:
+        """Append the batch's rows; a batch that comes again replaces what it wrote before."""
+        write_batch_output(batch, self.path, batch_id, [self.partition_by])
+
+
+def write_batch_output(batch: DataFrame, path: str, batch_id: str,
                        partition_by: list[str] | None = None) -> None:
     """Append-only output of one micro-batch, replay-safe.
 
-    Rows go under ``batch_id=<n>`` (inside any other partition columns) with a
-    dynamic partition overwrite, so replaying batch n rewrites exactly what
-    batch n wrote before and nothing else.
+    Rows go under ``batch_id=<id>`` (inside any other partition columns) with a
+    dynamic partition overwrite, so replaying a batch rewrites exactly what it
+    wrote before and nothing else.
     """
     cols = list(partition_by or []) + ["batch_id"]
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (batch.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))

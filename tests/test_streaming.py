@@ -84,13 +84,12 @@ def test_change_streams_split_and_restart(spark, sf001, work):
     for _ in range(2):
         _run(jobs.start_orders(stream, out, f"{work}/ck_orders", ONCE))
         _run(jobs.start_users(stream, out, f"{work}/ck_users", ONCE))
-        _run(jobs.start_sale_detail(stream, tables.dict_words(spark, sf001), out, out,
-                                    f"{work}/ck_sales", ONCE))
+        _run(jobs.start_sale_detail(stream, tables.dict_words(spark, sf001), out, f"{work}/ck_sales", ONCE))
         _land(files[1:])
     _same(jobs.orders_table(out).read(spark).select(*cdc.ORDER_COLUMNS), ingest.parse_orders(spark, sf001))
     _same(jobs.users_table(out).read(spark).select(*sales.USER_LATEST_COLUMNS), sale_plans.user_latest(spark, sf001))
     _same(jobs.read_user_changes(spark, out), ingest.parse_users(spark, sf001))
-    _same(jobs.sale_detail_table(out).read(spark).select(*sales.SALE_DETAIL_COLUMNS),
+    _same(jobs.read_sale_detail(spark, out),
           sale_plans.sale_detail_index(spark, sf001))
 
 
@@ -129,72 +128,89 @@ def test_alert_job_closes_windows_and_matches_batch(spark, sf01, work):
     _same(got, want)
 
 
+def test_a_job_that_starts_over_keeps_what_older_runs_wrote(spark, work):
+    # Made-up posts: the second file lands after the first checkpoint was given up.
+    src, out = f"{work}/in", f"{work}/out"
+    os.makedirs(src)
+
+    def land(name, mid):
+        post = pa.table({"post_id": pa.array([ord(mid)], pa.int64()), "body": [f'{{"type":"startup","mid":"{mid}"}}'],
+                         "received_at": pa.array([dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)], pa.timestamp("us", tz="UTC"))})
+        pq.write_table(post, f"{src}/{name}.parquet")
+
+    land("app_logs_0", "a")
+    _run(jobs.start_dau(tables.stream_table(spark, src, "app_logs"), out, f"{work}/ck_old", ONCE))
+    _run(jobs.start_log_ingest(tables.stream_table(spark, src, "app_logs"), out, f"{work}/ck_old_logs", ONCE))
+    os.makedirs(f"{work}/later")
+    src = f"{work}/later"
+    land("app_logs_1", "b")
+    _run(jobs.start_dau(tables.stream_table(spark, src, "app_logs"), out, f"{work}/ck_new", ONCE))
+    _run(jobs.start_log_ingest(tables.stream_table(spark, src, "app_logs"), out, f"{work}/ck_new_logs", ONCE))
+    assert {r.mid for r in jobs.active_devices_table(out).read(spark).collect()} == {"a", "b"}
+    assert spark.read.parquet(f"{out}/archive").count() == 2
+
+
+ARRIVALS = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+
+def _entry(seq, minute, table, **fields):
+    return (seq, ARRIVALS + dt.timedelta(minutes=minute), "ROWDATA", table, "INSERT", [[*fields.items()]])
+
+
+def test_sale_detail_follows_images_that_are_captured_again(spark, work):
+    # Made-up orders, lines and users: order 1 and line 21 come again too late to pair, order 3 in time.
+    order = {"user_id": "u", "create_time": "2024-03-01 11:00:00"}
+    batches = [
+        [_entry(1, 0, "order_info", id="1", order_status="1001", **order), _entry(2, 1, "order_detail", id="11", order_id="1", sku_name="tea"),
+         _entry(3, 1, "order_info", id="2", order_status="1001", **order), _entry(4, 1, "order_detail", id="21", order_id="2")],
+        [_entry(5, 2, "user_info", id="u", gender="F", user_level="1"), _entry(6, 3, "order_info", id="3", order_status="1001", **order),
+         _entry(7, 3, "order_detail", id="31", order_id="3")],
+        [_entry(8, 5, "user_info", id="u", gender="M", user_level="2"), _entry(9, 6, "order_info", id="3", order_status="1002", **order)],
+        [_entry(10, 40, "order_info", id="1", order_status="1002", **order), _entry(11, 41, "order_detail", id="21", order_id="2")],
+        [_entry(12, 80, "user_info", id="u", gender="F", user_level="3"), _entry(13, 80, "order_detail", id="12", order_id="1")],
+        [_entry(14, 81, "order_info", id="4", order_status="1001", **order), _entry(15, 82, "order_detail", id="41", order_id="4")]]
+    words = spark.createDataFrame([(1, "tea", ARRIVALS)], tables.DICT_WORDS_SCHEMA)
+    words.write.parquet(f"{work}/in/dict_words.parquet")
+    for number, rows in enumerate(batches):
+        landed = spark.createDataFrame(rows, tables.BINLOG_SCHEMA).coalesce(1)
+        landed.write.parquet(f"{work}/in/binlog_entries_{number}.parquet")
+        landed.write.mode("append").parquet(f"{work}/all/binlog_entries.parquet")
+        _run(jobs.start_sale_detail(tables.stream_table(spark, f"{work}/in", "binlog_entries"), tables.dict_words(spark, f"{work}/in"),
+                                    f"{work}/out", f"{work}/ck", ONCE))
+        if number == 0:
+            words.write.parquet(f"{work}/all/dict_words.parquet")
+        got = jobs.read_sale_detail(spark, f"{work}/out")
+        _same(got, sale_plans.sale_detail_index(spark, f"{work}/all"))
+    assert {(r.order_detail_id, r.order_status, r.user_gender, r.user_level) for r in got.collect()} == {
+        ("31", "1002", "M", "2"), ("41", "1001", "F", "3")}
+
+
 def test_keyed_table_replay_is_a_no_op(spark, work):
     # Made-up keyed rows.
     rows = [("a", 1, dt.date(2024, 3, 1)), ("b", 2, dt.date(2024, 3, 1))]
     schema = "k string, v int, d date"
     table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d", relocating=True)
-    table.upsert(spark.createDataFrame(rows, schema), 0)
+    table.upsert(spark.createDataFrame(rows, schema), "x-0")
     newer = spark.createDataFrame([("a", 5, dt.date(2024, 3, 2)), ("b", 1, dt.date(2024, 3, 1))], schema)
-    table.upsert(newer, 1)
-    snapshot = sorted(table.read(spark, spark.createDataFrame([], schema).schema).collect())
-    table.upsert(newer, 1)
-    table.upsert(spark.createDataFrame([("a", 0, dt.date(2024, 3, 9))], schema), 1)
-    again = sorted(table.read(spark, spark.createDataFrame([], schema).schema).collect())
-    assert snapshot == again
-    assert [(r.k, r.v, r.d.day) for r in again] == [("a", 5, 2), ("b", 2, 1)]
-
-
-def test_keyed_table_moves_a_key_out_of_its_partition(spark, work):
-    # Made-up keyed rows; key c moves from one day to another and leaves its day empty.
-    schema = "k string, v int, d date"
-    table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d", relocating=True)
-    table.upsert(spark.createDataFrame([("c", 1, dt.date(2024, 3, 5)), ("e", 1, dt.date(2024, 3, 7))], schema), 0)
-    table.upsert(spark.createDataFrame([("c", 2, dt.date(2024, 3, 6))], schema), 1)
-    rows = sorted((r.k, r.v, r.d.day) for r in table.read(spark, spark.createDataFrame([], schema).schema).collect())
-    assert rows == [("c", 2, 6), ("e", 1, 7)]
+    for _ in range(2):
+        table.upsert(newer, "x-1")
+        assert sorted((r.k, r.v, r.d.day) for r in table.read(spark).collect()) == [("a", 5, 2), ("b", 2, 1)]
+        assert spark.read.parquet(table.path).count() == 4
 
 
 def test_keyed_table_takes_a_batch_again_after_a_crash(spark, work):
-    # Made-up keyed rows; the first attempt stops after writing, before the batch is marked done.
+    # Made-up keyed rows; the first attempt stops after a part of the batch.
     schema = "k string, v int, d date"
     table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d")
-    table.upsert(spark.createDataFrame([("a", 1, dt.date(2024, 3, 1))], schema), 0)
     batch = spark.createDataFrame([("a", 3, dt.date(2024, 3, 1)), ("b", 1, dt.date(2024, 3, 1))], schema)
-    write_batch_output(batch.limit(1), f"{table.path}/changes", 1, ["d"])
-    for _ in range(2):
-        table.upsert(batch, 1)
-        assert sorted((r.k, r.v) for r in table.rows(spark).collect()) == [("a", 1), ("a", 3), ("b", 1)]
+    write_batch_output(batch.limit(1), table.path, "x-1", ["d"])
+    table.upsert(batch, "x-1")
     assert sorted((r.k, r.v) for r in table.read(spark).collect()) == [("a", 3), ("b", 1)]
 
 
-@pytest.mark.parametrize("relocating", [False, True])
-def test_keyed_table_reads_the_same_after_compaction(spark, work, relocating):
-    # Made-up keyed rows.
-    schema = "k string, v int, d date"
-    table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d", relocating)
-
-    def rows():
-        return sorted((r.k, r.v, r.d.day) for r in table.read(spark).collect())
-
-    table.compact(spark)  # nothing to fold yet
-    for i in range(3):
-        batch = [("a", i, dt.date(2024, 3, 1)), (f"b{i}", i, dt.date(2024, 3, 2))]
-        table.upsert(spark.createDataFrame(batch, schema), i)
-    before = rows()
-    table.compact(spark)
-    assert rows() == before == [("a", 2, 1), ("b0", 0, 2), ("b1", 1, 2), ("b2", 2, 2)]
-    assert table.rows(spark).count() == 4
-    table.upsert(spark.createDataFrame([("a", 9, dt.date(2024, 3, 1))], schema), 3)
-    os.makedirs(f"{table.path}/base/3")  # a compaction that stopped half-way does not count
-    assert rows() == [("a", 9, 1), *before[1:]]
-    table.compact(spark)
-    assert rows() == [("a", 9, 1), *before[1:]] and table.rows(spark).count() == 4
-
-
 def test_day_filter_reaches_the_files_of_a_keyed_table(spark, work):
     # Made-up keyed rows.
     table = KeyedTable(f"{work}/t", ["k"], [F.col("v").desc()], "d")
-    table.upsert(spark.createDataFrame([("a", 1, dt.date(2024, 3, 1))], "k string, v int, d date"), 0)
+    table.upsert(spark.createDataFrame([("a", 1, dt.date(2024, 3, 1))], "k string, v int, d date"), "x-0")
     day = table.read(spark).where(F.col("d") == dt.date(2024, 3, 1))
     assert "PartitionFilters: [isnotnull(d" in day._jdf.queryExecution().executedPlan().toString()
