@@ -140,6 +140,15 @@ def search_page(parsed: DataFrame, hits: DataFrame, spread: int = 32) -> DataFra
                     "order_detail_id"))
 
 
+def bm25_part(k1: float = 1.2, b: float = 0.75) -> "F.Column":
+    """What a token adds to the score of a line, from tf, dl, n_with_term, n_docs and avgdl."""
+    n = F.col("n_with_term")
+    idf = F.log(F.lit(1.0) + (F.col("n_docs") - n + F.lit(0.5)) / (n + F.lit(0.5)))
+    tf = F.col("tf").cast("double")
+    norm = tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.col("avgdl"))
+    return idf * tf * F.lit(k1 + 1.0) / norm
+
+
 def search_rank(parsed: DataFrame, sales: DataFrame, matched: DataFrame,
                 hits: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """BM25 score of every hit over the sale lines of the request's day.
@@ -156,12 +165,7 @@ def search_rank(parsed: DataFrame, sales: DataFrame, matched: DataFrame,
     m = (matched.join(hits.select("request_id", "order_detail_id"),
                       ["request_id", "order_detail_id"], "left_semi")
          .join(day_stats, "dt").join(term_df, ["dt", "term"]))
-    n = F.col("n_with_term")
-    idf = F.log(F.lit(1.0) + (F.col("n_docs") - n + F.lit(0.5)) / (n + F.lit(0.5)))
-    tf = F.col("tf").cast("double")
-    norm = tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.col("avgdl"))
-    part = idf * tf * F.lit(k1 + 1.0) / norm
-    return m.groupBy("request_id", "order_detail_id").agg(F.sum(part).alias("score"))
+    return m.groupBy("request_id", "order_detail_id").agg(F.sum(bm25_part(k1, b)).alias("score"))
 
 
 def sale_search(counts: DataFrame, page: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import search, tokens
+from shopstream.operators import search, stored_index, tokens
 from shopstream.plans.sales import sale_detail_index
-from shopstream.session import checkpointed, use_utc
+from shopstream.session import checkpointed, fresh_output_dir, use_utc
 from shopstream.sources import tables
 
 
@@ -76,3 +76,14 @@ def sale_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full search response per request: total, shares and the page's ids."""
     parsed, _, _, hits = _hits(spark, base_dir)
     return search.sale_search(search.share_counts(parsed, hits), search.search_page(parsed, hits))
+
+
+def relevance_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The requested page of each request, most relevant lines first, from a stored index.
+
+    The index of all days is built here first. A service keeps it and calls ``stored_index.relevance_page``.
+    """
+    parsed = checkpointed(_parsed(spark, base_dir))
+    path = fresh_output_dir(spark, "search-index")
+    stored_index.store(checkpointed(sale_detail_index(spark, base_dir)), path)
+    return stored_index.relevance_page(parsed, path)
