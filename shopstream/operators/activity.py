@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions import columns as C
+
 FIRST_VISIT_COLUMNS = ["log_date", "mid", "uid", "os", "appid", "area", "ch", "vs",
                        "log_hour", "ts", "post_id"]
 
@@ -57,31 +59,32 @@ def dedup_counts(startups: DataFrame) -> DataFrame:
 
 
 def new_devices(startups: DataFrame) -> DataFrame:
-    """Devices whose first launch ever falls on each day; 0 on days with none."""
-    first_day = startups.groupBy("mid").agg(F.min("log_date").alias("log_date"))
-    per_day = first_day.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_devices"))
-    days = startups.select("log_date").distinct()
-    return (days.join(per_day, "log_date", "left")
-            .select("log_date", F.coalesce("new_devices", F.lit(0)).cast("long").alias("new_devices")))
+    """Devices whose first launch ever falls on each day; 0 on days with none.
+
+    A device has one row for each of its days when its first one is looked up.
+    """
+    days = startups.select("mid", "log_date").distinct()
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    return (days.withColumn("first", first).groupBy("log_date")
+            .agg(F.count_if(F.col("log_date") == F.col("first")).alias("new_devices")))
 
 
 def dau_cumulative(by_hour: DataFrame) -> DataFrame:
     """Running total of first visits through each of the 24 hours of each day."""
-    grid = (by_hour.select("log_date").distinct()
-            .select("log_date", F.explode(hours_of_day()).alias("log_hour")))
-    w = Window.partitionBy("log_date").orderBy("log_hour").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (grid.join(by_hour, ["log_date", "log_hour"], "left")
-            .select("log_date", "log_hour",
-                    F.sum(F.coalesce("devices", F.lit(0))).over(w).cast("long")
-                    .alias("devices_so_far")))
-
-
-def hourly_active_devices(startups: DataFrame, events: DataFrame) -> DataFrame:
-    """Distinct devices active (launch or action) in each hour of each day."""
-    cols = ["log_date", "log_hour", "mid"]
-    both = startups.select(*cols).unionByName(events.select(*cols))
-    return both.groupBy("log_date", "log_hour").agg(F.count_distinct("mid").alias("devices"))
+    days = by_hour.groupBy("log_date").agg(F.collect_list(F.struct("log_hour", "devices")).alias("hours"))
+
+    def until(hour):
+        counted = F.transform("hours", lambda h: F.when(h["log_hour"] <= hour, h["devices"]).otherwise(0))
+        return F.struct(hour.alias("log_hour"), F.aggregate(counted, F.lit(0).cast("long"), lambda a, n: a + n).alias("devices_so_far"))
+
+    return days.select("log_date", F.inline(F.transform(hours_of_day(), until)))
+
+
+def hourly_active_devices(visits: DataFrame) -> DataFrame:
+    """Distinct devices active (launch or action) in each hour of each day, from (mid, ts) of all posts."""
+    at = F.timestamp_millis("ts")
+    return (visits.select("mid", C.utc_date(at).alias("log_date"), C.two_digit_hour(at).alias("log_hour"))
+            .groupBy("log_date", "log_hour").agg(F.count_distinct("mid").alias("devices")))
 
 
 def dau_approx(startups: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -1,7 +1,8 @@
 """App log posts: decode, quarantine, route and type startups and action events.
 
-A post is decoded once into a VARIANT; every later field access navigates that
-binary value inside the JVM, so no post is parsed twice and no Python runs.
+A post is decoded once into a VARIANT; later field accesses navigate that
+binary value inside the JVM, and no Python runs. Only the page and item ids of
+actions are read from the text again, since a VARIANT does not keep how a number was written.
 """
 
 from __future__ import annotations

@@ -32,6 +32,13 @@ def _pairs(orders: DataFrame, lines: DataFrame, condition: Column | None) -> Dat
     return l_.join(o, cond, "inner").select(*PAIR_COLUMNS)
 
 
+def _in_time(max_gap_seconds: int) -> Column:
+    """Whether line and order arrived within ``max_gap_seconds`` of each other."""
+    gap = F.expr(f"INTERVAL {int(max_gap_seconds)} SECONDS")
+    return (F.col("line_arrived_at") >= F.col("order_arrived_at") - gap) & \
+           (F.col("line_arrived_at") <= F.col("order_arrived_at") + gap)
+
+
 def order_line_interval_join(orders: DataFrame, lines: DataFrame,
                              max_gap_seconds: int = 600) -> DataFrame:
     """Lines paired with their order when both arrived within ``max_gap_seconds``.
@@ -39,10 +46,7 @@ def order_line_interval_join(orders: DataFrame, lines: DataFrame,
     An equi-join on the order id with the arrival bound as an extra condition,
     so the bound is checked inside the join, never as a cross product.
     """
-    gap = F.expr(f"INTERVAL {int(max_gap_seconds)} SECONDS")
-    bound = (F.col("line_arrived_at") >= F.col("order_arrived_at") - gap) & \
-            (F.col("line_arrived_at") <= F.col("order_arrived_at") + gap)
-    return _pairs(orders, lines, bound)
+    return _pairs(orders, lines, _in_time(max_gap_seconds))
 
 
 def order_line_join(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -50,13 +54,11 @@ def order_line_join(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return _pairs(orders, lines, None)
 
 
-def sale_join_misses(all_pairs: DataFrame, bounded_pairs: DataFrame) -> DataFrame:
-    """Pairs the arrival bound rejected, with the signed gap in milliseconds."""
-    missed = all_pairs.join(bounded_pairs.select("order_detail_id"), "order_detail_id",
-                            "left_anti")
-    return missed.select("order_detail_id", "order_id",
-                         (F.unix_millis("line_arrived_at") - F.unix_millis("order_arrived_at"))
-                         .alias("gap_ms"))
+def sale_join_misses(pairs: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
+    """Pairs of ``order_line_join`` that the arrival bound rejects, with the signed gap in milliseconds."""
+    return pairs.where(~_in_time(max_gap_seconds)).select(
+        "order_detail_id", "order_id",
+        (F.unix_millis("line_arrived_at") - F.unix_millis("order_arrived_at")).alias("gap_ms"))
 
 
 def order_line_reconcile(orders: DataFrame, lines: DataFrame) -> DataFrame:

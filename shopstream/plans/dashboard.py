@@ -17,10 +17,6 @@ def _startups(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.parse_startups(tables.app_logs(use_utc(spark), base_dir))
 
 
-def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.parse_events(tables.app_logs(use_utc(spark), base_dir))
-
-
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.parse_orders(tables.binlog_entries(use_utc(spark), base_dir))
 
@@ -66,7 +62,7 @@ def dau_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct devices active in each hour (launches and actions)."""
-    return activity.hourly_active_devices(_startups(spark, base_dir), _events(spark, base_dir))
+    return activity.hourly_active_devices(logs.parse_visits(tables.app_logs(use_utc(spark), base_dir)))
 
 
 def dau_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,9 +33,7 @@ def order_line_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sale_join_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs that missed the 600 s bound, with the signed arrival gap."""
-    o, l_ = _orders(spark, base_dir), _lines(spark, base_dir)
-    return sales.sale_join_misses(sales.order_line_join(o, l_),
-                                  sales.order_line_interval_join(o, l_))
+    return sales.sale_join_misses(order_line_join(spark, base_dir))
 
 
 def order_line_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def test_interval_join_bounds(spark):
     got = sorted(r.order_detail_id for r in sales.order_line_interval_join(o, l_).collect())
     assert got == ["l0", "l1", "l2"]
     misses = {r.order_detail_id: r.gap_ms for r in
-              sales.sale_join_misses(sales.order_line_join(o, l_), sales.order_line_interval_join(o, l_)).collect()}
+              sales.sale_join_misses(sales.order_line_join(o, l_)).collect()}
     assert misses == {"l3": 601000, "l4": -601000}
 
 

@@ -128,6 +128,15 @@ def test_alert_job_closes_windows_and_matches_batch(spark, sf01, work):
     _same(got, want)
 
 
+def test_preview_shows_every_row_of_a_typed_stream(spark, sf001, work):
+    src = f"{work}/in"
+    os.makedirs(src)
+    _land(_split(sf001, "app_logs", "post_id", 2, src))
+    query = jobs.start_preview(logs.parse_startups(tables.stream_table(spark, src, "app_logs", 1)), 2, ONCE)
+    _run(query)
+    assert sum(p.numInputRows for p in query.recentProgress) == tables.app_logs(spark, sf001).count()
+
+
 def test_a_job_that_starts_over_keeps_what_older_runs_wrote(spark, work):
     # Made-up posts: the second file lands after the first checkpoint was given up.
     src, out = f"{work}/in", f"{work}/out"
