@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-# Fragments in each of the two generations that a Python worker remembers.
-FRAGMENTS_KEPT = 150_000
+# Fragments, and their characters, in each of the two generations that a Python worker remembers.
+FRAGMENTS_KEPT, CHARACTERS_KEPT = 150_000, 5_000_000
 # Texts encoded at a time within an Arrow batch.
 TEXTS_AT_A_TIME = 500
 # Words whose letters no normaliser changes but for case.
@@ -93,6 +93,7 @@ class FragmentEncoder:
         self.written = {byte: char for char, byte in byte_alphabet().items()}
         self.marks = self.word_marks()
         self.lowers = self.normalized("Ab") == "ab"
+        self.characters = 0  # of the fragments in the young generation
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -138,10 +139,11 @@ class FragmentEncoder:
         """The token ids of each text as little-endian 32-bit integers."""
         split = [self.cuts.split(t) for t in texts]
         met = set().union(*split)
-        if len(self.young) + len(met) > FRAGMENTS_KEPT:
-            self.young, self.old = {}, self.young
-        new = []
-        for fragment in met.difference(self.young):
+        if len(self.young) + len(met) > FRAGMENTS_KEPT or self.characters > CHARACTERS_KEPT:
+            self.young, self.old, self.characters = {}, self.young, 0
+        new, unseen = [], met.difference(self.young)
+        self.characters += sum(map(len, unseen))
+        for fragment in unseen:
             ids = self.old.get(fragment)
             if ids is None:
                 new.append(fragment)

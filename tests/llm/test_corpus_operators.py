@@ -179,3 +179,15 @@ def test_nearest_vectors_have_high_recall(spark):
     assert hits >= 0.9 * 300
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 0] == list(range(500, 510))
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_long_fragments_are_not_remembered_for_long(monkeypatch):
+    # Chinese text has no blanks to cut at, so each of these made-up texts is one fragment
+    monkeypatch.setattr(bpe, "CHARACTERS_KEPT", 20_000)
+    rng = random.Random(9)
+    encoder = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    for _ in range(30):
+        texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(500)) for _ in range(20)]
+        whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(x, "<i4").tolist() for x in encoder.encode(texts)] == [w.ids for w in whole]
+        assert sum(map(len, [*encoder.young, *encoder.old])) <= 2 * (20_000 + 20 * 500)
