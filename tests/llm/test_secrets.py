@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import uuid
 
 import pytest
 
@@ -29,7 +30,7 @@ def expected(text):
 
 
 @pytest.fixture(scope="module")
-def ratios(spark):
+def models(spark):
     rng = random.Random(5)
     words = ["ordinary", "words", "really", "long", "identifier", "with", "shipping", "address", "_with_", "_of_a_"] * 20
     drawn = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30)) for _ in range(50)]
@@ -37,9 +38,9 @@ def ratios(spark):
     return secrets.train(spark.createDataFrame(rows, "token string, is_random boolean"))
 
 
-def test_formats_equal_plain_patterns(spark, ratios):
+def test_formats_equal_plain_patterns(spark, models):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
-    for row in secrets.secret_digests(docs, ratios).collect():
+    for row in secrets.secret_digests(docs, models).collect():
         want = expected(TEXTS[row.doc_id])
         text = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in want)
         assert row.base_sha256 == hashlib.sha256(text.encode()).hexdigest(), TEXTS[row.doc_id]
@@ -48,20 +49,51 @@ def test_formats_equal_plain_patterns(spark, ratios):
         assert [s for s in spans if not s.startswith("random")] == [s for s in text.split(",") if s]
 
 
-def test_models_tell_random_strings_from_identifiers(spark, ratios):
+def test_models_tell_random_strings_from_identifiers(spark, models):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
-    found = {r.doc_id for r in secrets.secret_digests(docs, ratios).where("spans like '%random%'").collect()}
+    found = {r.doc_id for r in secrets.secret_digests(docs, models).where("spans like '%random%'").collect()}
     assert found == {13}
 
 
-def test_redaction_keeps_all_other_text(spark, ratios):
+def test_redaction_keeps_all_other_text(spark, models):
     rows = [(1, "x token=" + "0a" * 20 + " y AKIA" + "B" * 16, "s"), (2, None, None), (3, "plain", "s")]
-    got = secrets.redact(spark.createDataFrame(rows, "doc_id long, text string, secrets string"), ratios).collect()
+    got = secrets.redact(spark.createDataFrame(rows, "doc_id long, text string, secrets string"), models).collect()
     assert sorted((r.doc_id, r.text) for r in got) == [(1, "x [secret] y [secret]"), (2, None), (3, "plain")]
 
 
 def test_models_from_documents_without_secrets(spark):
     docs = spark.createDataFrame([(1, "ordinary words only"), (2, None)], "doc_id long, text string")
-    assert len(secrets.train(secrets.samples(docs))) == len(secrets.ALPHABET) ** 2
+    assert len(secrets.train(secrets.samples(docs)).ratios) == len(secrets.ALPHABET) ** 2
     empty = docs.limit(0)
     assert secrets.secret_digests(empty, secrets.train(secrets.samples(empty))).count() == 0
+
+
+def named(i, rng):
+    words = "org acme billing invoice ledger shipping tracker warehouse scanner worker legacy adapter mobile frontend".split()
+    some = rng.choices(words, k=5)
+    return ["src/main/java/" + "/".join(some), "".join(w.title() for w in some), str(uuid.UUID(int=rng.getrandbits(128))),
+            "_".join(some), "https-" + "-".join(some)][i % 5]
+
+
+def test_keys_are_found_and_names_left_alone(spark):
+    """Names and keys are made up here, of other words than those that the models learn from."""
+    rng = random.Random(8)
+    chars = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    rows = [(i, f"see {named(i, rng)} there") for i in range(1000)]
+    rows += [(1000 + i, "see " + "".join(rng.choices(chars, k=rng.randint(24, 44))) + " there") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    models = secrets.train(secrets.samples(docs.limit(0)))
+    found = {r.doc_id for r in secrets.secret_digests(docs, models).where("spans != ''").collect()}
+    alarms = [rows[i][1] for i in found if i < 1000]
+    assert len(alarms) < 10, alarms[:20]
+    assert len(found) - len(alarms) >= 450
+
+
+def test_many_secrets_in_one_text(spark, models):
+    """Time grows with the matches: this takes seconds, and would take minutes if each match copied those before it."""
+    text = "é token=abcdef12 and " * 100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = secrets.secret_digests(docs, models).first()
+    want = ",".join(f"assign:{at}:{at + 14}" for at in range(2, len(text), 21))
+    assert row.n_assign == 100_000 and row.spans == want
+    assert secrets.redact(docs, models).first().text == "é [secret] and " * 100_000
