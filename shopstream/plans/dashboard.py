@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstream.operators import activity, cdc, logs, reports, revenue
+from shopstream.operators import activity, audience, cdc, logs, reports, revenue
 from shopstream.session import checkpointed, fresh_output_dir, use_utc
 from shopstream.sources import serving, tables
 
@@ -70,6 +70,11 @@ def dau_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.dau_approx(_startups(spark, base_dir))
 
 
+def active_devices_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About how many devices were active in the day, week and four weeks up to each day."""
+    return audience.active_devices(audience.hourly_sketches(_startups(spark, base_dir)))
+
+
 def order_amount_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and amount per creation day."""
     return revenue.order_amount_total(_orders(spark, base_dir))

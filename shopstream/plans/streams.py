@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.operators import audience
 from shopstream.plans import dashboard, ingest, sales
 from shopstream.session import fresh_output_dir, use_utc
 from shopstream.sources import tables
@@ -62,6 +63,16 @@ def dau_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _written(jobs.active_devices_table(out).read(spark), dashboard.device_first_visits(spark, base_dir))
 
 
+def audience_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the audience job; return the active devices by period that its sketches give."""
+    use_utc(spark)
+    out = fresh_output_dir(spark, "audience_stream")
+    run_to_end(jobs.start_audience(tables.stream_table(spark, base_dir, "app_logs"), out, f"{out}/_checkpoint", ONCE))
+    path = f"{out}/device_sketches"
+    found = audience.active_devices(spark.read.parquet(path)) if path_exists(spark, path) else None
+    return _written(found, dashboard.active_devices_by_period(spark, base_dir))
+
+
 def order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the order job; return the orders table it keeps."""
     use_utc(spark)

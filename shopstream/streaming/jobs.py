@@ -15,6 +15,7 @@ Job outputs under ``out_dir``:
 - active devices: ``active_devices`` (first visit per day and device, by
   log_date), ``quarantine``, ``batch_counts`` (per batch and day: startups,
   distinct devices, and devices not seen that day before the batch);
+- audience: ``device_sketches`` (sketches of each hour's devices, by log_date);
 - orders: ``orders`` (by create_date), ``quarantine``;
 - users: ``users`` (current dimension, by id bucket), ``user_changes`` (change log);
 - alerts: ``alerts`` (throttled alert index, by alert day), and ``quarantine``
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions import columns as C
-from shopstream.operators import activity, alerts, cdc, logs, sales, tokens
+from shopstream.operators import activity, alerts, audience, cdc, logs, sales, tokens
 from shopstream.sources.tables import BINLOG_SCHEMA
 from shopstream.streaming.sinks import KeyedTable, best_per_key, checkpoint_id, path_exists, write_batch_output
 
@@ -158,6 +159,18 @@ def start_dau(posts: DataFrame, out_dir: str, checkpoint: str,
     return _start(devices.unionByName(others, allowMissingColumns=True), per_batch, checkpoint, trigger, "dau", "update")
 
 
+def start_audience(posts: DataFrame, out_dir: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Write a sketch of each hour's devices per batch, for ``audience.active_devices`` to merge.
+
+    The job keeps no state and drops no late post: a sketch is added to its hour
+    whenever it comes, and posts that are read twice change no count.
+    """
+    def per_batch(batch: DataFrame, batch_id: str) -> None:
+        write_batch_output(audience.hourly_sketches(batch), f"{out_dir}/device_sketches", batch_id, ["log_date"])
+    return _start(logs.parse_startups(posts), per_batch, checkpoint, trigger, "audience")
+
+
 def orders_table(out_dir: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/orders", ["id"],
                       [F.col("seq").desc(), F.col("image_no").desc()], "create_date",
