@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shopstream.llm import alignment, bpe, language, leaks, near_duplicates, neighbours, quality, repeats, secrets, suffixes
 
 TOKENIZER = "word_bpe_49k.json"
+# Repeats of fewer words in a row are phrases, not copied passages.
+PASSAGE_WORDS = 20
 # The tokenizers whose tokens are matched: a byte-level BPE and a piece model.
 MATCHED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -35,7 +37,7 @@ def tokenizer_json(name: str = TOKENIZER) -> str:
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages that an earlier document, or place, already has: what to cut from the corpus."""
-    return repeats.repeats(_table(spark, base_dir, "documents"))
+    return repeats.repeats(_table(spark, base_dir, "documents"), least_words=PASSAGE_WORDS)
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,6 +51,29 @@ def test_repeated_passages_of_short_sentences_are_found_whole(spark):
     assert clean[201].split() == ["Ho", "ho."] * 4
 
 
+def test_short_repeats_are_left_alone_on_request(spark):
+    """Runs of repeated sentences, found by a plain walk over each text's sentences."""
+    rng = random.Random(5)
+    stock = [sentence(rng, rng.choice([8, 9, 12, 15])) for _ in range(12)]
+    texts = [[rng.choice(stock) if rng.random() < 0.6 else sentence(rng) for _ in range(15)] for _ in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)] + [(90, None, "x"), (91, "", "x")], DOCS)
+    seen, want = set(), set()
+    for i, text in enumerate(texts):
+        run, at = [], 0
+        for s in [*text, None]:
+            if s in seen:
+                run.append((i, at, at + len(s), len(s.split())))
+            else:
+                want |= {r[:3] for r in run if sum(r[3] for r in run) >= 20}
+                run = []
+            if s:
+                seen.add(s)
+                at += len(s) + 1
+    got = {(r.doc_id, r.start, r.end) for r in repeats.repeats(docs, least_words=20).collect()}
+    assert got == want and want
+    assert len(got) < repeats.repeats(docs).count()
+
+
 def edits(pattern, text):
     row = list(range(len(pattern) + 1))
     best = row[-1]
