@@ -1,20 +1,17 @@
 """Coupon-abuse alerts: per-device activity in event-time windows, vetoes and throttling.
 
-Windows are assembled from panes: events are first folded into per-device
-panes of gcd(size, slide) seconds, and each pane is then credited to every
-window that contains it. A 300 s window sliding by 10 s thus replicates one
-pane row 30 times instead of every event, and pane rows are already partially
-aggregated before the second shuffle.
+Windows are assembled from blocks. A block holds the actions of one device that the
+windows starting in a stretch of four window lengths need, so an action goes to one or two
+blocks, and only those are shuffled or kept by a stream. A 300 s window sliding by 10 s would
+otherwise send every action to 30 windows. Windows are cut out of a block where it lies.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.session import checkpointed
+from shopstream.operators.frames import materialize
 
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -23,19 +20,49 @@ THROTTLED_COLUMNS = ["alert_id", "mid", "alert_minute", "window_start", "window_
                      "uids", "item_ids", "events", "ts"]
 
 
-def device_panes(events: DataFrame, pane_ms: int) -> DataFrame:
-    """Per device and pane: coupon accounts and items, ordered actions, click flag."""
+def _block_step(size_seconds: int, slide_seconds: int) -> int:
+    """Seconds from one block to the next: whole slides, four window lengths or more."""
+    return -(-4 * size_seconds // slide_seconds) * slide_seconds
+
+
+def device_blocks(events: DataFrame, time: Column, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """Per device and block of windows: its actions, with account and item of coupon claims.
+
+    ``time`` is the event time of ``events``; a stream gives its watermarked column. Blocks
+    end with a full minute of window ends where their length allows it.
+    """
+    step = _block_step(size_seconds, slide_seconds)
+    offset = (1 - size_seconds // slide_seconds) * slide_seconds % step
     coupon = F.col("evid") == F.lit(COUPON)
-    pane = (F.floor(F.col("ts") / F.lit(pane_ms)) * F.lit(pane_ms)).cast("long")
-    return (events.withColumn("pane_ms", pane)
-            .groupBy("mid", "pane_ms")
-            .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                 F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(),
-                                                    F.struct("ts", "post_id", "evid"))))
-                 .alias("acts"),
-                 F.bool_or(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False)))
-                 .alias("clicked")))
+    block = F.window(time, f"{step + max(0, size_seconds - slide_seconds)} seconds", f"{step} seconds", f"{offset} seconds")
+    return events.groupBy(block.alias("block"), "mid").agg(F.collect_list(F.struct(
+        "ts", "post_id", "evid", F.when(coupon, F.col("uid")).alias("uid"),
+        F.when(coupon, F.col("itemid")).alias("itemid"))).alias("acts"))
+
+
+def _distinct(acts: str, field: str) -> Column:
+    return F.array_distinct(F.array_compact(F.transform(acts, lambda a: a[field])))
+
+
+def windows_of(blocks: DataFrame, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """The windows of ``device_blocks`` that hold an action; see ``device_activity``."""
+    size_ms, slide_ms = size_seconds * 1000, slide_seconds * 1000
+    block_first = F.unix_millis("block.start")
+    block_last = block_first + (_block_step(size_seconds, slide_seconds) - slide_seconds) * 1000
+    ordered = materialize(blocks, "_acts", F.sort_array("acts"))
+    earliest = F.floor((F.col("_acts")[0]["ts"] - size_ms) / slide_ms) * slide_ms + slide_ms
+    latest = F.floor(F.element_at("_acts", -1)["ts"] / slide_ms) * slide_ms
+    first, last = F.greatest(block_first, earliest), F.least(block_last, latest)
+    starts = ordered.select("mid", "_acts", F.explode(
+        F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("long")))).alias("start_ms"))
+    inside = F.filter("_acts", lambda a: (a["ts"] >= F.col("start_ms")) & (a["ts"] < F.col("start_ms") + size_ms))
+    held = materialize(starts, "_held", inside).where(F.size("_held") > 0)
+    return held.select(
+        F.timestamp_millis("start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"), "mid",
+        F.array_sort(_distinct("_held", "uid")).alias("uids"), F.array_sort(_distinct("_held", "itemid")).alias("item_ids"),
+        F.array_compact(F.transform("_held", lambda a: a["evid"])).alias("events"),
+        F.exists("_held", lambda a: a["evid"].eqNullSafe(F.lit(CLICK))).alias("clicked"))
 
 
 def device_activity(events: DataFrame, size_seconds: int = 300,
@@ -45,64 +72,21 @@ def device_activity(events: DataFrame, size_seconds: int = 300,
     Windows start at every multiple of ``slide_seconds`` since the epoch and
     hold events with start <= ts < start + size.
     """
-    size_ms, slide_ms = size_seconds * 1000, slide_seconds * 1000
-    pane_ms = math.gcd(size_ms, slide_ms)
-    panes = device_panes(events, pane_ms)
-    credited = panes.select("*", F.explode(_window_starts(size_ms, slide_ms, pane_ms))
-                            .alias("start_ms"))
-    merged = credited.groupBy("mid", "start_ms").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("pane_ms", "acts"))),
-                              lambda p: F.transform(p["acts"], lambda a: a["evid"])))
-        .alias("events"),
-        F.bool_or("clicked").alias("clicked"))
-    return merged.select(
-        F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"),
-        "mid", "uids", "item_ids", "events", "clicked")
+    blocks = device_blocks(events, F.timestamp_millis("ts"), size_seconds, slide_seconds)
+    return windows_of(blocks, size_seconds, slide_seconds)
 
 
-def _window_starts(size_ms: int, slide_ms: int, pane_ms: int) -> "F.Column":
-    first = F.col("pane_ms") - F.lit(size_ms - pane_ms)
-    first_start = (F.ceil(first / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
-    return F.sequence(first_start, F.col("pane_ms"), F.lit(slide_ms).cast("long"))
+def block_alerts(blocks: DataFrame, size_seconds: int, slide_seconds: int, min_accounts: int) -> DataFrame:
+    """Alerting windows of ``device_blocks``; blocks with too few coupon accounts are not cut into windows."""
+    busy = blocks.where(F.size(_distinct("acts", "uid")) >= min_accounts)
+    return coupon_alerts(windows_of(busy, size_seconds, slide_seconds), min_accounts)
 
 
 def alerting_windows(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 10,
                      min_accounts: int = 3) -> DataFrame:
-    """Alerting windows with their full activity, assembling lists only where needed.
-
-    Equal to ``coupon_alerts(device_activity(events, ...))``. Windows are first
-    judged from light pane summaries (coupon accounts and a click flag); only
-    the few that alert are rebuilt from the full panes, so the per-window item
-    and action lists are never assembled for the windows that are dropped. The
-    panes feed both steps and are written once to the shared folder.
-    """
-    size_ms, slide_ms = size_seconds * 1000, slide_seconds * 1000
-    pane_ms = math.gcd(size_ms, slide_ms)
-    panes = checkpointed(device_panes(events, pane_ms))
-    light = panes.select("mid", "pane_ms", "uids", "clicked",
-                         F.explode(_window_starts(size_ms, slide_ms, pane_ms)).alias("start_ms"))
-    judged = (light.groupBy("mid", "start_ms")
-              .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
-                   F.bool_or("clicked").alias("clicked"))
-              .where((F.size("uids") >= min_accounts) & ~F.col("clicked")))
-    wanted = judged.select("mid", "start_ms", F.explode(
-        F.sequence(F.col("start_ms"), F.col("start_ms") + F.lit(size_ms - pane_ms),
-                   F.lit(pane_ms).cast("long"))).alias("pane_ms"))
-    members = wanted.join(panes, ["mid", "pane_ms"])
-    merged = members.groupBy("mid", "start_ms").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("pane_ms", "acts"))),
-                              lambda p: F.transform(p["acts"], lambda a: a["evid"])))
-        .alias("events"),
-        F.bool_or("clicked").alias("clicked"))
-    return merged.select(
-        F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"),
-        "mid", "uids", "item_ids", "events", "clicked")
+    """Alerting windows with their full activity, equal to ``coupon_alerts(device_activity(events, ...))``."""
+    blocks = device_blocks(events, F.timestamp_millis("ts"), size_seconds, slide_seconds)
+    return block_alerts(blocks, size_seconds, slide_seconds, min_accounts)
 
 
 def coupon_alerts(activity: DataFrame, min_accounts: int = 3) -> DataFrame:
