@@ -1,13 +1,14 @@
 """Sale search: keyword requests against the day's sale-detail index.
 
-Matching is an inverted-index join: each request's distinct keyword tokens meet
-the (day, token) postings of the index, and a line is a hit when it matched
-every token. Only postings of asked tokens on asked days are touched.
+Whether a line is a hit depends on the tokens of its product name alone. So lines of a day
+with equal tokens are matched as one wording, and requests for the same day and words as one
+search, through an inverted index of (day, token). Answers go to all requests of a search in the
+end. Frames of hits have the smallest request of each search as ``request_id``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import columns as C
@@ -30,40 +31,68 @@ def parse_requests(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def postings(sales: DataFrame) -> DataFrame:
-    """One row per (line, distinct token) with the token's count and the line's length."""
-    p = sales.select("order_detail_id", "dt", "user_gender", "user_age", "sku_tokens",
-                     F.size("sku_tokens").alias("dl"),
-                     F.explode(F.array_distinct("sku_tokens")).alias("term"))
-    return p.select("order_detail_id", "dt", "user_gender", "user_age", "dl", "term",
-                    F.size(F.filter("sku_tokens", lambda x: x == F.col("term"))).alias("tf"))
+    """One row per distinct token of each row of ``sales``, with the token's count and the name's length."""
+    p = sales.withColumn("dl", F.size("sku_tokens")).withColumn("term", F.explode(F.array_distinct("sku_tokens")))
+    return p.withColumn("tf", F.size(F.filter("sku_tokens", lambda x: x == F.col("term"))))
 
 
-def match_terms(parsed: DataFrame, sales: DataFrame) -> DataFrame:
-    """(request, line, term) rows where the line holds the term, for valid requests."""
-    q = (parsed.where("valid")
-         .select("request_id", F.col("day").alias("dt"), F.size("terms").alias("n_terms"),
-                 F.explode("terms").alias("term")))
-    return q.join(postings(sales), ["dt", "term"])
+def with_search(parsed: DataFrame) -> DataFrame:
+    """Add ``search_id``: the smallest valid request for the same day and words; null for invalid ones."""
+    alone = F.when(~F.col("valid"), F.col("request_id"))
+    same = Window.partitionBy("day", F.array_sort("terms"), alone)
+    return parsed.withColumn("search_id", F.when(F.col("valid"), F.min("request_id").over(same)))
 
 
-def keyword_hits(matched: DataFrame) -> DataFrame:
-    """Lines holding every token of the request, with buyer gender and age."""
-    per = matched.groupBy("request_id", "order_detail_id", "n_terms", "user_gender",
-                          "user_age").agg(F.count(F.lit(1)).alias("_matched"))
-    return (per.where(F.col("_matched") == F.col("n_terms"))
-            .select("request_id", "order_detail_id", "user_gender", "user_age"))
+def wordings(sales: DataFrame, *by: str) -> DataFrame:
+    """How many ``lines`` of a day have equal name tokens, and equal values of the columns ``by``."""
+    return sales.groupBy("dt", "sku_tokens", *by).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def match_wordings(parsed: DataFrame, worded: DataFrame) -> DataFrame:
+    """The wordings that hold every token of a search, with its ``request_id`` and ``terms``."""
+    q = (with_search(parsed).where("request_id = search_id").dropDuplicates(["request_id"])
+         .select("request_id", F.col("day").alias("dt"), "terms", F.col("terms")[0].alias("term")))
+    w = worded.withColumn("term", F.explode(F.array_distinct("sku_tokens")))
+    return (q.join(w, ["dt", "term"]).drop("term")
+            .where(F.forall("terms", lambda x: F.array_contains("sku_tokens", x))))
+
+
+def for_all_requests(parsed: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows found for a search, once for each of its requests."""
+    asked = with_search(parsed).where("valid").select(F.col("request_id").alias("_asked"), "search_id")
+    return (asked.join(found, F.col("search_id") == F.col("request_id"))
+            .select(F.col("_asked").alias("request_id"), *[c for c in found.columns if c != "request_id"]))
+
+
+def hit_lines(parsed: DataFrame, matched: DataFrame, sales: DataFrame, spread: int = 8) -> DataFrame:
+    """(request, line) for every hit, with the columns that ``matched`` has beside a wording.
+
+    The result grows with requests times lines. It comes from the last join and is not shuffled;
+    the lines of a wording are dealt out to ``spread`` parts, so that no task makes all hits of a popular product.
+    """
+    beside = [c for c in matched.columns if c not in ("request_id", "dt", "sku_tokens")]
+    requests = (with_search(parsed).where("valid").groupBy(F.col("search_id").alias("request_id"))
+                .agg(F.collect_list("request_id").alias("_requests")))
+    asked = matched.join(requests, "request_id").drop("request_id").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    part = F.pmod(F.xxhash64("order_detail_id"), F.lit(spread)).cast("int")
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (sales.select("dt", "sku_tokens", "order_detail_id", part.alias("_part"))
+             .repartition(tasks, "dt", "sku_tokens", "_part"))
+    return (lines.join(asked, ["dt", "sku_tokens", "_part"])
+            .select(F.explode("_requests").alias("request_id"), "order_detail_id", *beside))
 
 
 def search_total(parsed: DataFrame, hits: DataFrame) -> DataFrame:
     """Hits per request before paging; 0 for invalid requests or no match."""
-    n = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
-    return (parsed.select("request_id").join(n, "request_id", "left")
+    n = hits.groupBy(F.col("request_id").alias("search_id")).agg(F.sum("lines").alias("total"))
+    return (with_search(parsed).select("request_id", "search_id").join(n, "search_id", "left")
             .select("request_id", F.coalesce("total", F.lit(0)).cast("long").alias("total")))
 
 
 def _top_buckets(hits: DataFrame, key: str, out: str, k: int, tie) -> DataFrame:
     counts = (hits.where(F.col(key).isNotNull())
-              .groupBy("request_id", key).agg(F.count(F.lit(1)).alias("hits")))
+              .groupBy("request_id", key).agg(F.sum("lines").alias("hits")))
     w = Window.partitionBy("request_id").orderBy(F.col("hits").desc(), tie)
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("request_id", F.col("rank").cast("int").alias("rank"),
@@ -71,31 +100,34 @@ def _top_buckets(hits: DataFrame, key: str, out: str, k: int, tie) -> DataFrame:
 
 
 def gender_facet(hits: DataFrame, k: int = 2) -> DataFrame:
-    """The ``k`` genders with most hits per request (exact values; null is no bucket)."""
+    """The ``k`` genders with most hits per search (exact values; null is no bucket)."""
     return _top_buckets(hits, "user_gender", "gender", k, F.col("user_gender").asc())
 
 
 def age_facet(hits: DataFrame, k: int = 120) -> DataFrame:
-    """The ``k`` ages with most hits per request, ties to the smaller age."""
+    """The ``k`` ages with most hits per search, ties to the smaller age."""
     return _top_buckets(hits, "user_age", "user_age", k, F.col("user_age").asc())
 
 
 def share_counts(parsed: DataFrame, hits: DataFrame) -> DataFrame:
     """Per request: total hits, hits per gender letter and per age band (one aggregation)."""
-    aggs = [F.count(F.lit(1)).alias("total")]
+    def lines(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("lines")))
+
+    aggs = [F.sum("lines").alias("total")]
     for g in GENDERS:
-        aggs.append(F.count_if(F.col("user_gender") == F.lit(g)).alias(f"g_{g}"))
+        aggs.append(lines(F.col("user_gender") == F.lit(g)).alias(f"g_{g}"))
     for band, lo, hi in AGE_BANDS:
         cond = F.col("user_age").isNotNull()
         if lo is not None:
             cond = cond & (F.col("user_age") >= lo)
         if hi is not None:
             cond = cond & (F.col("user_age") <= hi)
-        aggs.append(F.count_if(cond).alias(f"b_{band}"))
-    counts = hits.groupBy("request_id").agg(*aggs)
-    filled = parsed.select("request_id").join(counts, "request_id", "left")
+        aggs.append(lines(cond).alias(f"b_{band}"))
+    counts = hits.groupBy(F.col("request_id").alias("search_id")).agg(*aggs)
+    filled = with_search(parsed).select("request_id", "search_id").join(counts, "search_id", "left")
     return filled.select("request_id", *[F.coalesce(c, F.lit(0)).alias(c)
-                                         for c in counts.columns if c != "request_id"])
+                                         for c in counts.columns if c != "search_id"])
 
 
 def gender_share(counts: DataFrame) -> DataFrame:
@@ -114,33 +146,50 @@ def age_band_share(counts: DataFrame) -> DataFrame:
     return counts.select("request_id", F.inline(rows))
 
 
-def search_page(parsed: DataFrame, hits: DataFrame, spread: int = 32) -> DataFrame:
-    """The requested page of each request's hits ordered by order_detail_id.
+def _asked_pages(parsed: DataFrame) -> DataFrame:
+    return (with_search(parsed).where("valid and startpage >= 1 and page_size >= 1")
+            .select("request_id", "search_id", F.col("startpage").cast("long").alias("page"),
+                    F.col("page_size").cast("long").alias("size")))
+
+
+def _reach(pages: DataFrame) -> DataFrame:
+    """How many hits of each search its pages need."""
+    return pages.groupBy("search_id").agg(F.max(F.col("page") * F.col("size")).alias("last"))
 
-    Positions up to the page end are found in two steps so that a keyword
-    matching a large share of a day never sorts all its hits in one task:
-    hits are first spread over ``spread`` hash buckets per request, each
-    bucket keeps its first page-end ids, and only those candidates are ranked
-    per request.
+
+def page_lines(parsed: DataFrame, matched: DataFrame, lines: DataFrame, wording: str = "sku_tokens") -> DataFrame:
+    """``matched`` with the first lines of each wording, as many as the pages of its search can show."""
+    of_wording = Window.partitionBy("dt", wording).orderBy("order_detail_id")
+    placed = lines.select("dt", wording, "order_detail_id", F.row_number().over(of_wording).alias("_place"))
+    asked = matched.join(_reach(_asked_pages(parsed)), F.col("request_id") == F.col("search_id")).drop("search_id")
+    return asked.join(placed, ["dt", wording]).where("_place <= last").drop("_place", "last")
+
+
+def ranked_page(parsed: DataFrame, hits: DataFrame, order: list[Column], spread: int = 32) -> DataFrame:
+    """The hits on the requested page of each request, with their ``position`` by ``order``.
+
+    Hits of a search are spread over ``spread`` hash buckets first, and each bucket keeps
+    those that a page can reach. So a keyword that a large share of a day
+    matches never sorts all its hits in one task.
     """
-    pages = (parsed.where("valid")
-             .where((F.col("startpage") >= 1) & (F.col("page_size") >= 1))
-             .select("request_id",
-                     ((F.col("startpage").cast("long") - 1) * F.col("page_size")).alias("first"),
-                     (F.col("startpage").cast("long") * F.col("page_size")).alias("last")))
-    h = (hits.select("request_id", "order_detail_id").join(pages, "request_id")
-         .withColumn("bucket", F.pmod(F.xxhash64("order_detail_id"), F.lit(spread))))
-    in_bucket = Window.partitionBy("request_id", "bucket").orderBy("order_detail_id")
-    cand = h.withColumn("_r", F.row_number().over(in_bucket)).where(F.col("_r") <= F.col("last"))
-    overall = Window.partitionBy("request_id").orderBy("order_detail_id")
-    ranked = cand.withColumn("position", F.row_number().over(overall))
-    return (ranked.where((F.col("position") > F.col("first"))
-                         & (F.col("position") <= F.col("last")))
-            .select("request_id", F.col("position").cast("int").alias("position"),
-                    "order_detail_id"))
-
-
-def bm25_part(k1: float = 1.2, b: float = 0.75) -> "F.Column":
+    pages = _asked_pages(parsed)
+    h = hits.withColumnRenamed("request_id", "search_id").join(_reach(pages), "search_id")
+    in_bucket = Window.partitionBy("search_id", F.pmod(F.xxhash64("order_detail_id"), F.lit(spread))).orderBy(*order)
+    near = h.withColumn("_place", F.row_number().over(in_bucket)).where("_place <= last")
+    ranked = (near.withColumn("position", F.row_number().over(Window.partitionBy("search_id").orderBy(*order)))
+              .where("position <= last").drop("_place", "last"))
+    paged = (ranked.join(pages.select("search_id", "size").distinct(), "search_id")
+             .withColumn("page", F.expr("(position - 1) div size + 1")))
+    return paged.join(pages, ["search_id", "size", "page"]).drop("search_id", "size", "page")
+
+
+def search_page(parsed: DataFrame, hits: DataFrame, spread: int = 32) -> DataFrame:
+    """The requested page of each request's hits ordered by order_detail_id."""
+    return (ranked_page(parsed, hits.select("request_id", "order_detail_id"), [F.col("order_detail_id").asc()], spread)
+            .select("request_id", "position", "order_detail_id"))
+
+
+def bm25_part(k1: float = 1.2, b: float = 0.75) -> Column:
     """What a token adds to the score of a line, from tf, dl, n_with_term, n_docs and avgdl."""
     n = F.col("n_with_term")
     idf = F.log(F.lit(1.0) + (F.col("n_docs") - n + F.lit(0.5)) / (n + F.lit(0.5)))
@@ -149,23 +198,18 @@ def bm25_part(k1: float = 1.2, b: float = 0.75) -> "F.Column":
     return idf * tf * F.lit(k1 + 1.0) / norm
 
 
-def search_rank(parsed: DataFrame, sales: DataFrame, matched: DataFrame,
-                hits: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """BM25 score of every hit over the sale lines of the request's day.
+def token_counts(worded: DataFrame) -> DataFrame:
+    """Per day and token: the lines that hold it, beside the day's lines and their mean token count."""
+    lines = F.sum("lines")
+    days = worded.groupBy("dt").agg(lines.alias("n_docs"), (F.sum(F.col("lines") * F.size("sku_tokens")) / lines).alias("avgdl"))
+    return postings(worded).groupBy("dt", "term").agg(lines.alias("n_with_term")).join(days, "dt")
 
-    Day statistics (line count, mean token count) and per-token line counts are
-    aggregated only for asked days and tokens, then joined to the hits.
-    """
-    asked = parsed.where("valid").select(F.col("day").alias("dt"), F.explode("terms").alias("term"))
-    asked_days = asked.select("dt").distinct()
-    day_stats = (sales.join(asked_days, "dt", "left_semi").groupBy("dt")
-                 .agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("sku_tokens")).alias("avgdl")))
-    term_df = (postings(sales).join(asked.distinct(), ["dt", "term"], "left_semi")
-               .groupBy("dt", "term").agg(F.count(F.lit(1)).alias("n_with_term")))
-    m = (matched.join(hits.select("request_id", "order_detail_id"),
-                      ["request_id", "order_detail_id"], "left_semi")
-         .join(day_stats, "dt").join(term_df, ["dt", "term"]))
-    return m.groupBy("request_id", "order_detail_id").agg(F.sum(bm25_part(k1, b)).alias("score"))
+
+def search_rank(matched: DataFrame, worded: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """BM25 score of every matched wording over the sale lines of its day: all its lines have this score."""
+    terms = (postings(matched.select("request_id", "dt", "sku_tokens", "terms"))
+             .where(F.array_contains("terms", F.col("term"))).join(token_counts(worded), ["dt", "term"]))
+    return terms.groupBy("request_id", "dt", "sku_tokens").agg(F.sum(bm25_part(k1, b)).alias("score"))
 
 
 def sale_search(counts: DataFrame, page: DataFrame) -> DataFrame:

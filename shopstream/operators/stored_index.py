@@ -1,8 +1,9 @@
 """A search index on disk: built once, then searched without touching change entries.
 
-Under its folder lie ``lines`` (the sale lines by day), ``postings`` (which lines hold a
+Under its folder lie ``lines`` (the sale lines by day), ``postings`` (which wordings hold a
 token and how often, by day and by a hash of the token) and ``tokens`` (how many lines
-of a day hold a token, beside the day's line count and mean length). A search reads the folders of the days
+of a day hold a token, beside the day's line count and mean length). A wording stands for the lines of a
+day whose names have the same tokens; its smallest line id names it. A search reads the folders of the days
 and token parts that it asks for.
 """
 
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.operators.search import bm25_part, postings
+from shopstream.operators import search
+from shopstream.session import checkpointed
 
 # Folders that the tokens of a day are dealt out to.
 TOKEN_PARTS = 16
@@ -30,12 +32,13 @@ def _write(rows: DataFrame, path: str, *by: str) -> None:
 
 def store(sales: DataFrame, path: str) -> None:
     """Write the index of the days in ``sales``; other days that it holds stay as they are."""
-    found = postings(sales).withColumn("part", _part(F.col("term")))
-    days = sales.groupBy("dt").agg(F.count("*").alias("n_docs"), F.avg(F.size("sku_tokens")).alias("avgdl"))
-    counts = found.groupBy("dt", "term").agg(F.count("*").alias("n_with_term")).join(days, "dt")
-    _write(sales.select("order_detail_id", *LINE_COLUMNS, "dt"), f"{path}/lines", "dt")
-    _write(found.select("order_detail_id", "term", "tf", "dl", "dt", "part"), f"{path}/postings", "dt", "part")
-    _write(counts, f"{path}/tokens", "dt")
+    same = Window.partitionBy("dt", "sku_tokens")
+    lines = sales.withColumn("wording", F.min("order_detail_id").over(same))
+    worded = search.wordings(lines, "wording")
+    found = search.postings(worded).withColumn("part", _part(F.col("term")))
+    _write(lines.select("order_detail_id", "wording", *LINE_COLUMNS, "dt"), f"{path}/lines", "dt")
+    _write(found.select("wording", "term", "tf", "dl", "dt", "part"), f"{path}/postings", "dt", "part")
+    _write(search.token_counts(worded), f"{path}/tokens", "dt")
 
 
 def _read(spark: SparkSession, path: str, **wanted: list) -> DataFrame:
@@ -47,40 +50,34 @@ def _read(spark: SparkSession, path: str, **wanted: list) -> DataFrame:
 
 
 def ranked_hits(parsed: DataFrame, path: str) -> DataFrame:
-    """(request_id, dt, order_detail_id, score): lines that hold all tokens of a request, with their BM25 score.
+    """(request_id, dt, wording, score): wordings that hold all tokens of a search, with their BM25 score.
 
-    The days and token parts asked for come to the driver: a few numbers for each day of the calendar.
+    Requests for the same day and words are one search, under the smallest of them. The days and token
+    parts asked for come to the driver: a few numbers for each day of the calendar.
     """
     spark = parsed.sparkSession
-    asked = (parsed.where("valid").select("request_id", F.col("day").alias("dt"), F.size("terms").alias("n_terms"),
-                                          F.explode("terms").alias("term")).withColumn("part", _part(F.col("term"))))
+    asked = checkpointed(search.with_search(parsed).where("request_id = search_id").dropDuplicates(["request_id"])
+                         .select("request_id", F.col("day").alias("dt"), F.size("terms").alias("n_terms"),
+                                 F.explode("terms").alias("term")).withColumn("part", _part(F.col("term"))))
     folders = asked.select("dt", "part").distinct().collect()
     days, parts = sorted({r.dt for r in folders}), sorted({r.part for r in folders})
     counts = _read(spark, f"{path}/tokens", dt=days)
     found = _read(spark, f"{path}/postings", dt=days, part=parts).drop("part")
     scored = asked.drop("part").join(counts, ["dt", "term"]).join(found, ["dt", "term"])
-    return (scored.groupBy("request_id", "dt", "order_detail_id", "n_terms")
-            .agg(F.count("*").alias("matched"), F.sum(bm25_part()).alias("score"))
-            .where("matched = n_terms").select("request_id", "dt", "order_detail_id", "score"))
+    return (scored.groupBy("request_id", "dt", "wording", "n_terms")
+            .agg(F.count("*").alias("matched"), F.sum(search.bm25_part()).alias("score"))
+            .where("matched = n_terms").select("request_id", "dt", "wording", "score"))
 
 
 def relevance_page(parsed: DataFrame, path: str, spread: int = 32) -> DataFrame:
     """The requested page of each request, most relevant lines first.
 
-    Scores count to six decimals; equal ones go by line id. Hits are ranked in ``spread``
-    groups for each request first, and only those that may be on the page or before it
-    are ranked together. So a word that a third of a day's lines hold is not sorted in one task.
+    Scores count to six decimals; equal ones go by line id. Only the lines that may be on
+    a page or before it are ranked, in ``spread`` groups for each search first.
     """
-    pages = (parsed.where("valid and startpage >= 1 and page_size >= 1")
-             .select("request_id", F.col("startpage").cast("long").alias("page"), F.col("page_size").cast("long").alias("size")))
-    hits = ranked_hits(parsed.join(pages, "request_id", "left_semi"), path).join(pages, "request_id")
-    best_first = [F.round("score", 6).desc(), F.col("order_detail_id").asc()]
-    group = F.pmod(F.xxhash64("order_detail_id"), F.lit(spread))
-    in_group = Window.partitionBy("request_id", group).orderBy(*best_first)
-    near = hits.withColumn("place", F.row_number().over(in_group)).where(F.col("place") <= F.col("page") * F.col("size"))
-    position = F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first))
-    shown = near.withColumn("position", position).where(
-        (F.col("position") > (F.col("page") - 1) * F.col("size")) & (F.col("position") <= F.col("page") * F.col("size")))
     days = [r.day for r in parsed.where("valid").select("day").distinct().collect()]
     lines = _read(parsed.sparkSession, f"{path}/lines", dt=days)
+    asked = parsed.where("startpage >= 1 and page_size >= 1")
+    hits = search.page_lines(asked, ranked_hits(asked, path), lines, "wording").drop("wording")
+    shown = search.ranked_page(asked, hits, [F.round("score", 6).desc(), F.col("order_detail_id").asc()], spread)
     return shown.join(lines, ["dt", "order_detail_id"]).select("request_id", "position", "order_detail_id", "score", *LINE_COLUMNS, "dt")
