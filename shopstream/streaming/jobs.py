@@ -25,8 +25,6 @@ Job outputs under ``out_dir``:
 
 from __future__ import annotations
 
-from math import gcd
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -251,40 +249,23 @@ def start_alerts(posts: DataFrame, out_dir: str, checkpoint: str,
                  slide_seconds: int = 10, min_accounts: int = 3) -> StreamingQuery:
     """Window device actions by event time, raise throttled alerts and upsert them by id.
 
-    Actions are first folded into panes, the longest spans that windows consist of, so while late
-    posts may land, each action is stored once. When the watermark passes a pane, it goes to
-    the windows that contain it, and these close soon after. Windows are emitted once. Those of
-    one minute close in end order, so the first alerting window stored for an
-    alert id is its earliest; the sink keeps the earliest window_start anyway.
+    While late posts may land, the state store holds each action in one or two blocks of its
+    device (see ``alerts.device_blocks``). When the watermark passes a block, its windows are cut
+    out and judged, once. Should two blocks alert in one minute, the table keeps the
+    earliest window of an alert id.
     """
     table = alerts_table(out_dir)
-    events = logs.parse_events(posts).withColumn("event_time", F.timestamp_millis("ts"))
-    coupon = F.col("evid") == F.lit(alerts.COUPON)
-    panes = (events.withWatermark("event_time", LOG_LATENESS)
-             .groupBy(F.window("event_time", f"{gcd(size_seconds, slide_seconds)} seconds").alias("pane"), "mid")
-             .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                  F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                  F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "post_id", "evid"))).alias("acts"),
-                  F.bool_or(F.coalesce(F.col("evid") == F.lit(alerts.CLICK), F.lit(False))).alias("clicked")))
-    windows = (panes.groupBy(F.window(F.window_time("pane"), f"{size_seconds} seconds", f"{slide_seconds} seconds"), "mid")
-               .agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("uids", "item_ids", "acts")), F.bool_or("clicked").alias("clicked")))
-    activity_rows = windows.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "mid", *(F.array_sort(F.array_distinct(c)).alias(c) for c in ("uids", "item_ids")),
-        F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("events"), "clicked")
+    events = (logs.parse_events(posts).withColumn("event_time", F.timestamp_millis("ts"))
+              .withWatermark("event_time", LOG_LATENESS))
+    blocks = alerts.device_blocks(events, F.col("event_time"), size_seconds, slide_seconds)
 
     def per_batch(batch: DataFrame, batch_id: str) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
-        found = alerts.coupon_alerts(batch, min_accounts)
+        found = alerts.block_alerts(batch, size_seconds, slide_seconds, min_accounts)
         throttled = alerts.alert_throttle(found)
         dated = throttled.withColumn(
             "alert_date", F.to_date(F.timestamp_millis(F.col("alert_minute") * 60000)))
         table.upsert(dated, batch_id)
-        batch.unpersist()
-    return _start(activity_rows, per_batch, checkpoint, trigger, "alerts")
+    return _start(blocks, per_batch, checkpoint, trigger, "alerts")
 
 
 def _newest_first(*versions: str) -> list["F.Column"]:
