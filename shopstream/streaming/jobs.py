@@ -81,21 +81,20 @@ def _routed_images(entries: DataFrame) -> DataFrame:
 
 def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Archive raw posts by day, route JSON objects to topics, quarantine the rest."""
+    """Archive raw posts by day, route JSON objects to topics, quarantine the rest.
+
+    Each output reads the posts of a batch from their source. Posts kept in memory between the
+    outputs would take several times the space that they have in files.
+    """
     def per_batch(batch: DataFrame, batch_id: str) -> None:
-        batch = batch.persist()
         if batch.isEmpty():
-            batch.unpersist()
             return
-        decoded = logs.decode_posts(batch).persist()
-        archive = decoded.select("post_id", "received_at", "body",
-                                 C.utc_date(F.col("received_at")).alias("ingest_date"))
+        archive = batch.select("post_id", "received_at", "body",
+                               C.utc_date(F.col("received_at")).alias("ingest_date"))
         write_batch_output(archive, f"{out_dir}/archive", batch_id, ["ingest_date"])
-        write_batch_output(logs.routed_of(decoded), f"{out_dir}/topics", batch_id, ["topic"])
-        bad = logs.rejects_of(decoded).where(F.col("reason") == F.lit("bad_json"))
+        write_batch_output(logs.routed_logs(batch), f"{out_dir}/topics", batch_id, ["topic"])
+        bad = logs.log_rejects(batch).where(F.col("reason") == F.lit("bad_json"))
         write_batch_output(bad, f"{out_dir}/quarantine", batch_id)
-        decoded.unpersist()
-        batch.unpersist()
     return _start(posts, per_batch, checkpoint, trigger, "log_ingest")
 
 
